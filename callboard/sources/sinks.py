@@ -126,3 +126,45 @@ class VersionedTable:
 def fresh_run_path(spark: SparkSession, name: str) -> str:
     """A new output folder for one run of a job, under the shared work folder."""
     return work_path(spark, name, f"run-{uuid.uuid4().hex[:12]}")
+
+
+class BatchLog:
+    """A table appended to one micro-batch at a time, safe to replay.
+
+    Each batch is written to its own attempt folder ``b=<batch>/a=<id>``. A
+    batch counts once one attempt of it committed; writing a batch that
+    already committed does nothing, so a streaming query that replays a batch
+    after a failure never adds its rows twice.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def committed(self) -> dict[int, str]:
+        fs, hroot, jvm = _hadoop_fs(self.spark, self.root)
+        out: dict[int, str] = {}
+        if not fs.exists(hroot):
+            return out
+        for b in fs.listStatus(hroot):
+            name = b.getPath().getName()
+            if not (b.isDirectory() and name.startswith("b=")):
+                continue
+            for a in sorted(fs.listStatus(b.getPath()), key=lambda s: s.getPath().getName()):
+                if fs.exists(jvm.org.apache.hadoop.fs.Path(a.getPath(), "_SUCCESS")):
+                    out[int(name[2:])] = a.getPath().toString()
+                    break
+        return out
+
+    def write(self, df: DataFrame, batch_id: int) -> bool:
+        """Write the batch unless it already committed; True when written."""
+        if batch_id in self.committed():
+            return False
+        df.write.mode("error").parquet(f"{self.root}/b={batch_id:012d}/a={uuid.uuid4().hex}")
+        return True
+
+    def read(self, schema) -> DataFrame:
+        paths = [p for _, p in sorted(self.committed().items())]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
