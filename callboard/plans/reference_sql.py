@@ -239,6 +239,376 @@ PERIOD_CALLING_HOURS_SQL = _with(_calling_hours_cte("hours", PERIOD_STATES)) + "
 SET_LEADERBOARD_SQL = _with(SET_KEYS) + """
 SELECT login, sets, CAST(rank() OVER (ORDER BY sets DESC) AS BIGINT) AS rank FROM agent_sets"""
 
+
+SPAN = _in_days("called_at", "2024-03-04", "2024-04-01")
+
+
+def _merged_sets(where: str, extra: str = "") -> str:
+    """Set rows with the caller key mapped through the aliases, plus ``extra`` columns."""
+    return f"""
+merged AS (
+  SELECT coalesce(a.canonical, lower(c.caller)) AS login{extra}
+  FROM call_log c LEFT JOIN login_aliases a ON lower(c.caller) = a.alias
+  WHERE {where.replace('called_at', 'c.called_at')} AND c.{IS_SET} AND c.caller IS NOT NULL
+)"""
+
+
+DAILY_SETS = _merged_sets(PERIOD, ", CAST(c.called_at AS DATE) AS call_date") + """,
+daily AS (SELECT call_date, login, count(*) AS sets FROM merged GROUP BY call_date, login)"""
+
+DAILY_AGENT_SETS_SQL = _with(DAILY_SETS) + "SELECT call_date, login, sets FROM daily"
+
+TOP_SETTERS_PER_DAY_SQL = _with(DAILY_SETS) + """
+SELECT * FROM (SELECT call_date, login, sets,
+  CAST(rank() OVER (PARTITION BY call_date ORDER BY sets DESC) AS BIGINT) AS rank FROM daily) WHERE rank <= 3"""
+
+CUMULATIVE_SETS_SQL = _with(DAILY_SETS) + """
+SELECT call_date, login, sets,
+  CAST(sum(sets) OVER (PARTITION BY login ORDER BY call_date) AS BIGINT) AS running_sets FROM daily"""
+
+ROLLING_7DAY_SETS_SQL = _with(_merged_sets(SPAN, ", CAST(c.called_at AS DATE) AS call_date") + """,
+daily AS (SELECT call_date, login, count(*) AS sets FROM merged GROUP BY call_date, login)""") + """
+SELECT call_date, login, sets,
+  CAST(sum(sets) OVER (PARTITION BY login ORDER BY call_date
+       RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW) AS BIGINT) AS sets_7d FROM daily"""
+
+PERIOD_OVER_PERIOD_SETS_SQL = _with(_merged_sets(SPAN, ", CAST(c.called_at AS DATE) AS d")) + f"""
+SELECT login, previous_sets, current_sets, current_sets - previous_sets AS change,
+  {_r2("CAST(current_sets - previous_sets AS DOUBLE) / nullif(previous_sets, 0) * 100")} AS change_pct
+FROM (SELECT login, count(*) FILTER (WHERE d <= DATE '2024-03-17') AS previous_sets,
+             count(*) FILTER (WHERE d >= DATE '2024-03-18') AS current_sets
+      FROM merged GROUP BY login)"""
+
+HMS_SQL = "'[0-9]+:[0-9]+:[0-9]+'"
+
+
+def _row_hours(c: str) -> str:
+    return _hours(f"split_part({c}, ':', 1)", f"split_part({c}, ':', 2)", f"split_part({c}, ':', 3)")
+
+
+WORK_DAY = "CAST(try_strptime(work_date, '%Y/%m/%d') AS DATE)"
+
+DAILY_CENTER_ACTIVITY_SQL = f"""
+WITH days AS (SELECT CAST(d AS DATE) AS day
+              FROM range(TIMESTAMP '2024-03-04', TIMESTAMP '2024-04-01', INTERVAL 1 DAY) t(d)),
+c AS (SELECT CAST(called_at AS DATE) AS day, count(*) AS calls,
+             count(*) FILTER (WHERE {IS_SET}) AS sets, count(DISTINCT lower(caller)) AS callers
+      FROM call_log WHERE called_at IS NOT NULL GROUP BY 1),
+s AS (SELECT {WORK_DAY} AS day, count(*) AS state_rows,
+             sum(coalesce({_row_hours('on_call')}, 0) + coalesce({_row_hours('ready')}, 0)) AS calling_hours
+      FROM agent_states GROUP BY 1)
+SELECT d.day, coalesce(c.calls, 0) AS calls, coalesce(c.sets, 0) AS sets, coalesce(c.callers, 0) AS callers,
+       coalesce(s.state_rows, 0) AS state_rows, coalesce(s.calling_hours, 0.0) AS calling_hours
+FROM days d LEFT JOIN c ON d.day = c.day LEFT JOIN s ON d.day = s.day"""
+
+WEEKLY_AGENT_ACTIVITY_SQL = _with(_merged_sets(SPAN, ", CAST(date_trunc('week', c.called_at) AS DATE) AS week_start")) + f"""
+, ws AS (SELECT week_start, login, count(*) AS sets FROM merged GROUP BY ALL),
+st AS (SELECT CAST(date_trunc('week', {WORK_DAY}) AS DATE) AS week_start, split_part(email, '@', 1) AS login,
+         coalesce(sum({_part('on_call', 1)}), 0) AS oh, coalesce(sum({_part('on_call', 2)}), 0) AS om,
+         coalesce(sum({_part('on_call', 3)}), 0) AS os, coalesce(sum({_part('ready', 1)}), 0) AS rh,
+         coalesce(sum({_part('ready', 2)}), 0) AS rm, coalesce(sum({_part('ready', 3)}), 0) AS rs
+       FROM agent_states
+       WHERE email IS NOT NULL AND {WORK_DAY} BETWEEN DATE '2024-03-04' AND DATE '2024-03-31'
+       GROUP BY ALL),
+wh AS (SELECT week_start, login, {CALLING_HOURS_EXPR} AS calling_hours FROM st)
+SELECT coalesce(ws.week_start, wh.week_start) AS week_start, coalesce(ws.login, wh.login) AS login,
+       ws.sets, wh.calling_hours
+FROM ws FULL OUTER JOIN wh ON ws.week_start = wh.week_start AND ws.login = wh.login"""
+
+PERIOD_ROWS = f"(SELECT * FROM call_log WHERE {PERIOD})"
+
+SETS_BY_CAMPAIGN_SQL = f"""
+SELECT campaign, calls, sets, {_r2("CAST(sets AS DOUBLE) / nullif(calls, 0) * 100")} AS set_rate_pct
+FROM (SELECT campaign, count(*) AS calls, count(*) FILTER (WHERE {IS_SET}) AS sets FROM {PERIOD_ROWS} GROUP BY 1)"""
+
+SETS_BY_DEALER_SQL = f"""
+SELECT dealer, count(*) AS sets, count(DISTINCT lower(caller)) AS setters
+FROM {PERIOD_ROWS} WHERE {IS_SET} GROUP BY 1"""
+
+SETS_BY_HOUR_OF_DAY_SQL = f"""
+SELECT CAST(hour(called_at) AS INTEGER) AS hour, count(*) AS calls, count(*) FILTER (WHERE {IS_SET}) AS sets
+FROM {PERIOD_ROWS} GROUP BY 1"""
+
+AGENT_FIRST_LAST_CALL_SQL = """
+SELECT lower(caller) AS caller_key, count(*) AS calls, min(called_at) AS first_call, max(called_at) AS last_call,
+       count(DISTINCT CAST(called_at AS DATE)) AS active_days
+FROM call_log WHERE caller IS NOT NULL GROUP BY 1"""
+
+IDLE_AGENTS_SQL = _with(SET_KEYS, _calling_hours_cte("hours")) + """
+SELECT login, sum(calling_hours) AS calling_hours FROM hours
+WHERE login NOT IN (SELECT login FROM agent_sets WHERE login IS NOT NULL)
+GROUP BY login HAVING sum(calling_hours) > 0"""
+
+DIAL_MEASURE_LIST = ", ".join(DIAL_COUNT_COLUMNS)
+
+DIAL_LONG = f"""
+dial_long AS (
+  UNPIVOT (SELECT email, first_name, last_name, {DIAL_MEASURE_LIST} FROM dial_counts)
+  ON {DIAL_MEASURE_LIST} INTO NAME disposition VALUE calls
+)"""
+
+DISPOSITION_TOTALS_SQL = _with(DIAL_LONG) + """
+SELECT disposition, CAST(sum(calls) AS BIGINT) AS calls, count(*) FILTER (WHERE calls <> 0) AS agent_rows
+FROM dial_long GROUP BY 1"""
+
+DIAL_COUNTS_LONG_SQL = _with(DIAL_LONG) + "SELECT email, first_name, last_name, disposition, calls FROM dial_long"
+
+AGENT_GROUP_SUMMARY_SQL = _with(DIAL_TOTALS) + f"""
+, dg AS (SELECT agent_group, count(*) AS dial_rows, CAST(sum(d.dials) AS BIGINT) AS dials
+         FROM (SELECT t.dials, c.agent_group FROM dial_counts c POSITIONAL JOIN dial_totals t) d GROUP BY 1),
+cg AS (SELECT agent_group, count(*) AS contact_rows, CAST(sum({_row_sum(CONTACT_COLUMNS)}) AS BIGINT) AS contacts
+       FROM contact_counts GROUP BY 1)
+SELECT coalesce(dg.agent_group, cg.agent_group) AS agent_group, coalesce(dial_rows, 0) AS dial_rows,
+       coalesce(dials, 0) AS dials, coalesce(contact_rows, 0) AS contact_rows, coalesce(contacts, 0) AS contacts
+FROM dg FULL OUTER JOIN cg ON dg.agent_group IS NOT DISTINCT FROM cg.agent_group"""
+
+AGENT_SCORECARD_PERCENT_TEXT_SQL = AGENT_SCORECARD_SQL.replace(
+    "p.calling_hours / nullif(t.paid_hours, 0) * 100 AS utilization_pct",
+    "CAST(" + _r2("p.calling_hours / nullif(t.paid_hours, 0) * 100") + " AS VARCHAR) || '%' AS utilization_text")
+
+SCORECARD_TOTALS_SQL = "WITH card AS (" + AGENT_SCORECARD_SQL.replace("ORDER BY p.sets DESC NULLS LAST", "") + f""")
+SELECT count(*) AS rows, CAST(sum(dials) AS BIGINT) AS dials, CAST(sum(contacts) AS BIGINT) AS contacts,
+       CAST(sum(sets) AS BIGINT) AS sets, sum(calling_hours) AS calling_hours, sum(paid_hours) AS paid_hours,
+       {_r2("CAST(sum(sets) AS DOUBLE) / nullif(sum(dials), 0) * 100")} AS sets_per_dial_pct,
+       {_r2("sum(calling_hours) / nullif(sum(paid_hours), 0) * 100")} AS utilization_pct
+FROM card"""
+
+STATE_TIME_BY_EMAIL_SQL = PART_SUMS.format(where="").replace(
+    "AS oh,", "AS on_call_h,").replace("AS om,", "AS on_call_m,").replace("AS os,", "AS on_call_s,").replace(
+    "AS rh,", "AS ready_h,").replace("AS rm,", "AS ready_m,").replace("AS rs\n", "AS ready_s\n")
+
+_STATES = ("after_call_work", "logged_in", "not_ready", "on_call", "ready", "ringing")
+
+
+def _lenient_sum(c: str, i: int) -> str:
+    return f"coalesce(sum(CASE WHEN regexp_full_match({c}, {HMS_SQL}) THEN {_part(c, i)} END), 0)"
+
+
+AGENT_STATE_HOURS_SQL = "SELECT email, " + ", ".join(
+    _r2(f"(CAST({_lenient_sum(c, 1)} AS DOUBLE) + CAST({_lenient_sum(c, 2)} AS DOUBLE) / 60)"
+        f" + CAST({_lenient_sum(c, 3)} AS DOUBLE) / 3600") + f" AS {c}" for c in _STATES) + ", CAST(" + " + ".join(
+    f"count(*) FILTER (WHERE {c} IS NOT NULL AND NOT regexp_full_match({c}, {HMS_SQL}))" for c in _STATES
+) + " AS BIGINT) AS bad_values FROM agent_states WHERE email IS NOT NULL GROUP BY email"
+
+BAD_STATE_DURATIONS_SQL = f"""
+SELECT email, work_date, state, value FROM (
+  UNPIVOT (SELECT email, work_date, {", ".join(_STATES)} FROM agent_states)
+  ON {", ".join(_STATES)} INTO NAME state VALUE value)
+WHERE NOT regexp_full_match(value, {HMS_SQL})"""
+
+
+def _feed_logins(feed: str) -> str:
+    return f"(SELECT DISTINCT split_part(email, '@', 1) AS login FROM {feed} WHERE email IS NOT NULL)"
+
+
+UNMATCHED_SETTERS_SQL = _with(SET_KEYS) + f"""
+, s AS (SELECT login, CAST(sum(sets) AS BIGINT) AS sets FROM agent_sets GROUP BY login),
+f AS (SELECT s.login, s.sets,
+        s.login IN (SELECT login FROM {_feed_logins('contact_counts')}) AS in_contacts,
+        s.login IN (SELECT login FROM {_feed_logins('dial_counts')}) AS in_dials,
+        s.login IN (SELECT login FROM {_feed_logins('agent_states')}) AS in_states FROM s)
+SELECT * FROM f WHERE NOT (in_contacts AND in_dials AND in_states)"""
+
+AGENT_ROSTER_SQL = f"""
+WITH l AS (
+  SELECT DISTINCT lower(caller) AS login, 'call_log' AS feed FROM call_log WHERE caller IS NOT NULL
+  UNION ALL SELECT login, 'dial_counts' FROM {_feed_logins('dial_counts')}
+  UNION ALL SELECT login, 'contact_counts' FROM {_feed_logins('contact_counts')}
+  UNION ALL SELECT login, 'agent_states' FROM {_feed_logins('agent_states')}),
+flags AS (SELECT login, bool_or(feed = 'call_log') AS in_call_log, bool_or(feed = 'dial_counts') AS in_dials,
+                 bool_or(feed = 'contact_counts') AS in_contacts, bool_or(feed = 'agent_states') AS in_states
+          FROM l GROUP BY login),
+names AS (SELECT split_part(email, '@', 1) AS login, min(first_name || ' ' || substr(last_name, 1, 1)) AS display_name
+          FROM dial_counts GROUP BY 1)
+SELECT f.*, n.display_name FROM flags f LEFT JOIN names n ON f.login = n.login"""
+
+LOGIN_CASE_CONFLICTS_SQL = " UNION ALL ".join(f"""
+SELECT '{feed}' AS feed, email, count(*) AS rows, lower(split_part(email, '@', 1)) AS lower_login
+FROM {feed} WHERE email IS NOT NULL AND split_part(email, '@', 1) <> lower(split_part(email, '@', 1))
+GROUP BY email""" for feed in ("dial_counts", "contact_counts", "agent_states"))
+
+LOGIN_DOMAIN_CONFLICTS_SQL = " UNION ALL ".join(f"""
+SELECT '{feed}' AS feed, split_part(email, '@', 1) AS login, count(DISTINCT email) AS emails,
+       list_sort(list(DISTINCT email)) AS email_list
+FROM {feed} WHERE email IS NOT NULL GROUP BY 2 HAVING count(DISTINCT email) > 1""" for feed in ("dial_counts", "agent_states"))
+
+ALIAS_SPLIT_AGENTS_SQL = _with(SET_KEYS.replace(
+    "SELECT coalesce(a.canonical, k.key) AS login, CAST(k.sets AS BIGINT) AS sets",
+    "SELECT coalesce(a.canonical, k.key) AS login, k.key, CAST(k.sets AS BIGINT) AS sets")) + """
+SELECT login, count(*) AS keys, list_sort(list(key)) AS key_list, CAST(sum(sets) AS BIGINT) AS sets_total,
+       max(sets) AS sets_max
+FROM agent_sets GROUP BY login HAVING count(*) > 1"""
+
+DISPLAY_NAME_COLLISIONS_SQL = _with(TIMECARD_BLOCKS) + """
+, d AS (SELECT first_name || ' ' || substr(last_name, 1, 1) AS display_name, count(*) AS dial_rows
+        FROM dial_counts WHERE first_name IS NOT NULL AND last_name IS NOT NULL GROUP BY 1),
+t AS (SELECT display_name, count(*) AS timecard_blocks FROM tc_blocks WHERE display_name IS NOT NULL GROUP BY 1)
+SELECT coalesce(d.display_name, t.display_name) AS display_name, coalesce(dial_rows, 0) AS dial_rows,
+       coalesce(timecard_blocks, 0) AS timecard_blocks
+FROM d FULL OUTER JOIN t ON d.display_name = t.display_name
+WHERE coalesce(dial_rows, 0) > 1 OR coalesce(timecard_blocks, 0) > 1"""
+
+_PROD_CTES = (SET_KEYS, CONTACT_TOTALS, DIAL_TOTALS, CONTACTS, CONVERSION, _calling_hours_cte("hours"),
+              _productivity("hours"), TIMECARD_BLOCKS)
+
+TIMECARD_ONLY_EMPLOYEES_SQL = _with(*_PROD_CTES) + """
+SELECT source_file, block_no, name_text, display_name, paid_hours FROM tc_blocks
+WHERE display_name IS NULL
+   OR display_name NOT IN (SELECT display_name FROM agent_productivity_full WHERE display_name IS NOT NULL)"""
+
+AGENTS_WITHOUT_TIMECARD_SQL = _with(*_PROD_CTES) + """
+SELECT display_name, sets, calling_hours FROM agent_productivity_full
+WHERE display_name IS NULL
+   OR display_name NOT IN (SELECT display_name FROM tc_blocks WHERE display_name IS NOT NULL)"""
+
+CROSS_FEED_NAME_MISMATCH_SQL = """
+WITH r AS (
+  SELECT split_part(email, '@', 1) AS login, first_name, last_name FROM dial_counts
+  UNION ALL SELECT split_part(email, '@', 1), first_name, last_name FROM contact_counts
+  UNION ALL SELECT split_part(email, '@', 1), first_name, last_name FROM agent_states),
+p AS (SELECT DISTINCT login, first_name, last_name FROM r WHERE login IS NOT NULL)
+SELECT login, count(*) AS name_pairs,
+       list_sort(list(DISTINCT coalesce(first_name, '') || '|' || coalesce(last_name, ''))) AS names
+FROM p GROUP BY login HAVING count(*) > 1"""
+
+CALLER_SPELLINGS_SQL = """
+SELECT lower(caller) AS caller_key, count(DISTINCT caller) AS spellings, list_sort(list(DISTINCT caller)) AS spelling_list,
+       count(*) AS rows
+FROM call_log WHERE caller IS NOT NULL GROUP BY 1 HAVING count(DISTINCT caller) > 1"""
+
+CONTACT_DIAL_CONSISTENCY_SQL = f"""
+WITH ce AS (SELECT DISTINCT email FROM contact_counts WHERE email IS NOT NULL),
+t AS (SELECT DISTINCT email, {", ".join(CONTACT_COLUMNS)} FROM (
+        SELECT email, {", ".join(CONTACT_COLUMNS)} FROM contact_counts
+        UNION ALL SELECT email, {", ".join(CONTACT_COLUMNS)} FROM dial_counts) WHERE email IS NOT NULL),
+n AS (SELECT email, count(*) AS tuples FROM t GROUP BY email)
+SELECT ce.email, CASE WHEN ce.email NOT IN (SELECT email FROM dial_counts WHERE email IS NOT NULL) THEN 'no_dial_row'
+                      ELSE 'differs' END AS status
+FROM ce JOIN n ON ce.email = n.email
+WHERE ce.email NOT IN (SELECT email FROM dial_counts WHERE email IS NOT NULL) OR n.tuples > 1"""
+
+CALLS_IN_PERIOD_SQL = f"SELECT lead_id, called_at, caller, bonus, logged_at FROM call_log WHERE {PERIOD}"
+
+COMPLETED_SETS_SQL = f"SELECT lead_id, called_at, caller, bonus FROM call_log WHERE {IS_SET}"
+
+WS = r"[\s\pZ\x{85}\x{0B}]"
+
+CALL_LOG_REJECTS_SQL = f"""
+SELECT * FROM (
+  SELECT lead_id, called_at, caller, bonus,
+    CASE WHEN called_at IS NULL THEN 'no_called_at'
+         WHEN caller IS NULL OR regexp_full_match(caller, '{WS}*') THEN 'no_caller'
+         WHEN regexp_matches(caller, '^{WS}|{WS}$') THEN 'caller_spaces'
+         WHEN NOT ({SPAN}) THEN 'outside_span'
+         WHEN bonus IS NULL OR bonus = '' THEN 'no_bonus'
+         WHEN NOT regexp_full_match(bonus, '-?\\$?[0-9]+(\\.[0-9]{{2}})?') THEN 'bad_bonus' END AS reason
+  FROM call_log) WHERE reason IS NOT NULL"""
+
+ALL_COLUMNS = "lead_id, called_at, caller, bonus, campaign, dealer, notes, logged_at"
+
+CALL_LOG_DUPLICATES_SQL = f"""
+SELECT lead_id, called_at, caller, bonus, logged_at, count(*) AS copies
+FROM call_log GROUP BY {ALL_COLUMNS} HAVING count(*) > 1"""
+
+DISTINCT_CALL_LOG_SQL = f"SELECT DISTINCT {ALL_COLUMNS} FROM call_log"
+
+LATEST_LEAD_OUTCOME_SQL = """
+SELECT lead_id, called_at, caller, bonus, campaign, dealer, logged_at, versions FROM (
+  SELECT *, count(*) OVER (PARTITION BY lead_id) AS versions,
+    row_number() OVER (PARTITION BY lead_id ORDER BY logged_at DESC NULLS LAST, called_at DESC NULLS LAST,
+      caller DESC NULLS LAST, bonus DESC NULLS LAST, campaign DESC NULLS LAST, dealer DESC NULLS LAST) AS rn
+  FROM call_log) WHERE rn = 1"""
+
+LATE_LOGGED_CALLS_SQL = """
+SELECT lead_id, caller, called_at, logged_at,
+       CAST(date_diff('microsecond', called_at, logged_at) AS DOUBLE) / 3600000000.0 AS delay_hours
+FROM call_log WHERE called_at IS NOT NULL AND date_diff('microsecond', called_at, logged_at) > 86400000000"""
+
+LATE_SETS_BY_AGENT_SQL = _with(_merged_sets(PERIOD, ", c.logged_at")) + """
+SELECT login, count(*) FILTER (WHERE logged_at >= TIMESTAMP '2024-03-25 00:00:00') AS late_sets, count(*) AS all_sets
+FROM merged GROUP BY login HAVING count(*) FILTER (WHERE logged_at >= TIMESTAMP '2024-03-25 00:00:00') > 0"""
+
+REPEAT_LEAD_CALLS_SQL = f"""
+SELECT lead_id, count(*) AS calls, min(called_at) AS first_called_at, max(called_at) AS last_called_at,
+       count(DISTINCT lower(caller)) AS callers
+FROM (SELECT DISTINCT {ALL_COLUMNS} FROM call_log) GROUP BY lead_id HAVING count(*) >= 2"""
+
+BONUS_VALUE_COUNTS_SQL = f"""
+SELECT bonus, count(*) AS rows, {IS_SET} AS counts_as_set FROM call_log WHERE {PERIOD} GROUP BY bonus"""
+
+_TOKENS = ", ".join("'" + t.replace("'", "''") + "'" for t in (
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+    "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null"))
+
+
+def _clean(c: str) -> str:
+    return f"CASE WHEN {c} IN ({_TOKENS}) THEN NULL ELSE {c} END AS {c}"
+
+
+CLEAN_CALL_LOG_SQL = (f"SELECT lead_id, called_at, {_clean('caller')}, {_clean('bonus')}, {_clean('campaign')}, "
+                      f"{_clean('dealer')}, {_clean('notes')}, logged_at FROM call_log")
+
+TIMECARD_BLOCKS_SQL = _with(TIMECARD_BLOCKS) + """
+SELECT source_file, block_no, employee_id, name_text, first_name, last_initial, display_name, paid_hours
+FROM tc_blocks"""
+
+TIMECARD_DETAIL = TIMECARD_BLOCKS + """,
+tc_detail AS (
+  SELECT * FROM tc_tagged
+  WHERE block_start IS NOT NULL AND line_no <> block_start AND c0 IS NOT NULL AND c0 <> 'Pay Type'
+)"""
+
+
+def _num(c: str) -> str:
+    return f"CASE WHEN isfinite(TRY_CAST({c} AS DOUBLE)) THEN TRY_CAST({c} AS DOUBLE) END"
+
+
+TIMECARD_PAY_BREAKDOWN_SQL = _with(TIMECARD_DETAIL) + f"""
+SELECT source_file, CAST(block_no AS BIGINT) AS block_no, c0 AS pay_type, sum({_num('c1')}) AS reg,
+       sum({_num('c2')}) AS ot1, sum({_num('c3')}) AS ot2, sum({_num('c4')}) AS paid, sum({_num('c5')}) AS unpaid
+FROM tc_detail GROUP BY ALL"""
+
+TIMECARD_BLOCK_CHECK_SQL = _with(TIMECARD_DETAIL) + """
+, det AS (SELECT source_file, CAST(block_no AS BIGINT) AS block_no, sum(TRY_CAST(c4 AS DOUBLE)) AS detail_paid
+          FROM tc_detail GROUP BY ALL),
+b AS (SELECT t.*, d.detail_paid FROM tc_blocks_raw t
+      LEFT JOIN det d ON t.source_file = d.source_file AND t.block_no = d.block_no),
+p AS (
+  SELECT source_file, block_no, 'no_totals' AS problem FROM b WHERE totals_lines = 0
+  UNION ALL SELECT source_file, block_no, 'many_totals' FROM b WHERE totals_lines > 1
+  UNION ALL SELECT source_file, block_no, 'no_comma' FROM b WHERE name_text IS NULL OR NOT contains(name_text, ',')
+  UNION ALL SELECT source_file, block_no, 'total_mismatch' FROM b
+    WHERE totals_lines = 1 AND abs(paid_hours - coalesce(detail_paid, 0)) > 0.005)
+SELECT * FROM p"""
+
+PAID_HOURS_BY_FILE_SQL = _with(TIMECARD_BLOCKS) + """
+SELECT source_file, count(*) AS blocks, sum(paid_hours) AS paid_hours FROM tc_blocks GROUP BY 1"""
+
+DISPOSITION_MEASURES_SQL = f"""
+SELECT 'dial_counts' AS feed, column_name FROM (
+  UNPIVOT (SELECT {", ".join(f"count({c}) AS {c}" for c in DIAL_COUNT_COLUMNS)} FROM dial_counts)
+  ON {DIAL_MEASURE_LIST} INTO NAME column_name VALUE n) WHERE n > 0
+UNION ALL
+SELECT 'contact_counts', column_name FROM (
+  UNPIVOT (SELECT {", ".join(f"count({c}) AS {c}" for c in CONTACT_COLUMNS)} FROM contact_counts)
+  ON {", ".join(CONTACT_COLUMNS)} INTO NAME column_name VALUE n) WHERE n > 0"""
+
+RESOLVE_ALIAS_CHAINS_SQL = """
+WITH RECURSIVE walk(alias, pos, steps, seen, cyc) AS (
+  SELECT alias, canonical, 1, [alias], canonical = alias FROM login_aliases
+  UNION ALL
+  SELECT w.alias, l.canonical, w.steps + 1, list_append(w.seen, w.pos),
+         list_contains(list_append(w.seen, w.pos), l.canonical)
+  FROM walk w JOIN login_aliases l ON w.pos = l.alias
+  WHERE NOT w.cyc
+),
+ends AS (SELECT alias, pos, steps, cyc FROM walk w
+         WHERE cyc OR w.pos NOT IN (SELECT alias FROM login_aliases))
+SELECT a.alias, CASE WHEN e.cyc THEN NULL ELSE e.pos END AS final,
+       CASE WHEN e.cyc THEN NULL ELSE CAST(e.steps AS BIGINT) END AS steps
+FROM login_aliases a LEFT JOIN (SELECT alias, bool_or(cyc) AS cyc, max(pos) AS pos, max(steps) AS steps
+                                FROM ends GROUP BY alias) e ON a.alias = e.alias"""
+
 REFERENCE_SQL = {
     "agent_sets": AGENT_SETS_SQL,
     "agent_contact_totals": AGENT_CONTACT_TOTALS_SQL,
@@ -253,4 +623,57 @@ REFERENCE_SQL = {
     "agent_scorecard_period_hours": AGENT_SCORECARD_PERIOD_HOURS_SQL,
     "period_calling_hours": PERIOD_CALLING_HOURS_SQL,
     "set_leaderboard": SET_LEADERBOARD_SQL,
+    "daily_agent_sets": DAILY_AGENT_SETS_SQL,
+    "top_setters_per_day": TOP_SETTERS_PER_DAY_SQL,
+    "cumulative_sets": CUMULATIVE_SETS_SQL,
+    "rolling_7day_sets": ROLLING_7DAY_SETS_SQL,
+    "period_over_period_sets": PERIOD_OVER_PERIOD_SETS_SQL,
+    "daily_center_activity": DAILY_CENTER_ACTIVITY_SQL,
+    "weekly_agent_activity": WEEKLY_AGENT_ACTIVITY_SQL,
+    "sets_by_campaign": SETS_BY_CAMPAIGN_SQL,
+    "sets_by_dealer": SETS_BY_DEALER_SQL,
+    "sets_by_hour_of_day": SETS_BY_HOUR_OF_DAY_SQL,
+    "agent_first_last_call": AGENT_FIRST_LAST_CALL_SQL,
+    "idle_agents": IDLE_AGENTS_SQL,
+    "disposition_totals": DISPOSITION_TOTALS_SQL,
+    "dial_counts_long": DIAL_COUNTS_LONG_SQL,
+    "agent_group_summary": AGENT_GROUP_SUMMARY_SQL,
+    "scorecard_totals": SCORECARD_TOTALS_SQL,
+    "state_time_by_email": STATE_TIME_BY_EMAIL_SQL,
+    "agent_state_hours": AGENT_STATE_HOURS_SQL,
+    "bad_state_durations": BAD_STATE_DURATIONS_SQL,
+    "unmatched_setters": UNMATCHED_SETTERS_SQL,
+    "agent_roster": AGENT_ROSTER_SQL,
+    "login_case_conflicts": LOGIN_CASE_CONFLICTS_SQL,
+    "login_domain_conflicts": LOGIN_DOMAIN_CONFLICTS_SQL,
+    "alias_split_agents": ALIAS_SPLIT_AGENTS_SQL,
+    "display_name_collisions": DISPLAY_NAME_COLLISIONS_SQL,
+    "timecard_only_employees": TIMECARD_ONLY_EMPLOYEES_SQL,
+    "agents_without_timecard": AGENTS_WITHOUT_TIMECARD_SQL,
+    "cross_feed_name_mismatch": CROSS_FEED_NAME_MISMATCH_SQL,
+    "caller_spellings": CALLER_SPELLINGS_SQL,
+    "contact_dial_consistency": CONTACT_DIAL_CONSISTENCY_SQL,
+    "calls_in_period": CALLS_IN_PERIOD_SQL,
+    "completed_sets": COMPLETED_SETS_SQL,
+    "call_log_rejects": CALL_LOG_REJECTS_SQL,
+    "call_log_duplicates": CALL_LOG_DUPLICATES_SQL,
+    "distinct_call_log": DISTINCT_CALL_LOG_SQL,
+    "latest_lead_outcome": LATEST_LEAD_OUTCOME_SQL,
+    "late_logged_calls": LATE_LOGGED_CALLS_SQL,
+    "late_sets_by_agent": LATE_SETS_BY_AGENT_SQL,
+    "repeat_lead_calls": REPEAT_LEAD_CALLS_SQL,
+    "bonus_value_counts": BONUS_VALUE_COUNTS_SQL,
+    "clean_call_log": CLEAN_CALL_LOG_SQL,
+    "export_scorecard": AGENT_SCORECARD_SQL,
+    "agent_scorecard_percent_text": AGENT_SCORECARD_PERCENT_TEXT_SQL,
+    "timecard_blocks": TIMECARD_BLOCKS_SQL,
+    "timecard_pay_breakdown": TIMECARD_PAY_BREAKDOWN_SQL,
+    "timecard_block_check": TIMECARD_BLOCK_CHECK_SQL,
+    "paid_hours_by_file": PAID_HOURS_BY_FILE_SQL,
+    "disposition_measures": DISPOSITION_MEASURES_SQL,
+    "resolve_alias_chains": RESOLVE_ALIAS_CHAINS_SQL,
+    "streaming_agent_sets": DAILY_AGENT_SETS_SQL,
+    "streaming_state_hours": AGENT_CALLING_HOURS_SQL,
+    "streaming_call_log_ingest": DISTINCT_CALL_LOG_SQL,
+    "streaming_scorecard": AGENT_SCORECARD_SQL,
 }
