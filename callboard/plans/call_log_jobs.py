@@ -184,3 +184,25 @@ def export_scorecard_job(spark: SparkSession, folder: str, period: Period = REPO
     card = S.agent_scorecard(scorecard_feeds(spark, folder), period)
     path = sinks.export_report(card, out or sinks.work_path(spark, "exports"), period)
     return spark.read.parquet(path)
+
+
+class LeadTable:
+    """The lead table: one row per lead_id, the latest version, kept as committed snapshots.
+
+    ``merge`` upserts a batch of call-log rows: new leads are inserted and a
+    known lead keeps whichever version is latest. Each merge commits a new
+    snapshot only when its write succeeds, so a failed merge leaves the table
+    as it was; merging the same batch again yields the same rows.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.snapshots = sinks.VersionedTable(spark, root)
+
+    def create(self, rows: DataFrame) -> int:
+        return self.snapshots.commit(latest_versions(rows, with_count=False))
+
+    def merge(self, batch: DataFrame) -> int:
+        return self.snapshots.commit(merge_latest(self.snapshots.read(), batch))
+
+    def read(self) -> DataFrame:
+        return self.snapshots.read()
