@@ -22,7 +22,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from callboard.functions import columns as C
 from callboard.functions.params import CALLING_STATES, REPORT_PERIOD, Period
@@ -79,7 +79,8 @@ def _run(query_builder, trigger_once: bool, checkpoint: str, batch_fn, mode: str
 
 # Daily sets per agent.
 
-SETS_SCHEMA = StructType.fromDDL("call_date date, login string, sets bigint")
+SETS_SCHEMA = StructType([StructField("call_date", DateType()), StructField("login", StringType()),
+                          StructField("sets", LongType())])
 
 
 def agent_sets_stream(stream: DataFrame, aliases: DataFrame, period: Period) -> DataFrame:
@@ -100,8 +101,8 @@ def run_agent_sets(spark: SparkSession, stream: DataFrame, aliases: DataFrame, r
 
 # Calling hours per email.
 
-HOURS_SCHEMA = StructType.fromDDL(
-    "email string, on_call_h bigint, on_call_m bigint, on_call_s bigint, ready_h bigint, ready_m bigint, ready_s bigint")
+HOURS_SCHEMA = StructType([StructField("email", StringType())] + [
+    StructField(f"{st}_{p}", LongType()) for st in CALLING_STATES for p in ("h", "m", "s")])
 
 
 def state_sums_stream(stream: DataFrame) -> DataFrame:
@@ -129,7 +130,7 @@ def _new_distinct_rows(log: sinks.BatchLog, schema: StructType) -> Callable:
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
         fresh = batch.select(*cols).distinct().withColumn("_h", F.xxhash64(*cols))
-        seen = log.read(StructType(schema.fields + [StructType.fromDDL("_h bigint").fields[0]]))
+        seen = log.read(StructType(schema.fields + [StructField("_h", LongType())]))
         # Equal rows have equal hashes: join on the hash, then compare every column.
         cond = [fresh["_h"] == seen["_h"]] + [fresh[c].eqNullSafe(seen[c]) for c in cols]
         log.write(fresh.join(seen, cond, "left_anti"), batch_id)
@@ -214,7 +215,7 @@ def streaming_call_log_ingest_job(spark: SparkSession, folder: str, root: str |
     root = root or sinks.fresh_run_path(spark, "streaming_call_log_ingest")
     q, log, schema = run_call_log_ingest(spark, feed_stream(spark, folder, "call_log", found["call_log"].schema), root)
     _wait([q])
-    return log.read(StructType(schema.fields + [StructType.fromDDL("_h bigint").fields[0]])).drop("_h")
+    return log.read(StructType(schema.fields + [StructField("_h", LongType())])).drop("_h")
 
 
 def streaming_scorecard_job(spark: SparkSession, folder: str, period: Period = REPORT_PERIOD,
@@ -254,4 +255,5 @@ def streaming_late_sets_watermark_job(spark: SparkSession, folder: str, lateness
     agg = late_sets_watermark_stream(stream, lookup_or_empty(spark, found, "login_aliases"), lateness)
     q = _run(agg, True, f"{root}/checkpoint", lambda b, i: log.write(b, i), "append")
     _wait([q])
-    return log.read(StructType.fromDDL("hour_start timestamp_ntz, hour_end timestamp_ntz, login string, sets bigint"))
+    return log.read(StructType([StructField("hour_start", TimestampNTZType()), StructField("hour_end", TimestampNTZType()),
+                                StructField("login", StringType()), StructField("sets", LongType())]))
