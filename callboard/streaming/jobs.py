@@ -234,7 +234,9 @@ def streaming_scorecard_job(spark: SparkSession, folder: str, period: Period = R
 def late_sets_watermark_stream(stream: DataFrame, aliases: DataFrame, lateness: str = "2 hours") -> DataFrame:
     """Sets per agent and call hour; an hour closes once the watermark passes it plus ``lateness``.
 
-    Rows arriving after their hour closed are dropped by the watermark.
+    A row is dropped when an earlier micro-batch already moved the watermark
+    past its hour's end: Spark checks late rows against the watermark of the
+    previous batch, and emits an hour once the current watermark passes it.
     """
     rows = calls.filter_sets(stream.select("called_at", "caller", "bonus")).where(F.col("caller").isNotNull())
     rows = rows.withColumn("key", C.caller_key("caller")).withColumn("_t", F.col("called_at").cast("timestamp"))
