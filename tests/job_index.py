@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from callboard.plans import activity, aliases, audits, call_log_jobs, jobs, payroll, sketches
+from callboard.plans import activity, aliases, audits, call_log_jobs, jobs, name_matching, payroll, sketches
 from callboard.streaming import jobs as streaming
 
 JOBS = {
@@ -68,6 +68,7 @@ JOBS = {
     "timecard_block_check": payroll.timecard_block_check_job,
     "timecard_pay_breakdown": payroll.timecard_pay_breakdown_job,
     "paid_hours_by_file": payroll.paid_hours_by_file_job,
+    "timecard_name_matching": name_matching.timecard_name_matching_job,
     "resolve_alias_chains": aliases.resolve_alias_chains_job,
     "approx_distinct_callers_by_day": sketches.approx_distinct_callers_by_day_job,
     "approx_calling_hours_quantiles": sketches.approx_calling_hours_quantiles_job,
