@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from callboard.functions.params import REPORT_PERIOD, Period
 from callboard.plans import scorecard as S
+from callboard.sources.csv_exports import load_csv_feeds
 from callboard.sources.feeds import LOOKUPS, SCORECARD_FEEDS, load_feeds, lookup_or_empty
 
 
@@ -88,3 +89,19 @@ def agent_scorecard_percent_text(spark: SparkSession, folder: str, period: Perio
 
 def agent_scorecard_period_hours(spark: SparkSession, folder: str, period: Period = REPORT_PERIOD) -> DataFrame:
     return S.agent_scorecard(scorecard_feeds(spark, folder), period, period_hours=True)
+
+
+def csv_scorecard_feeds(spark: SparkSession, paths: dict[str, str]) -> S.Feeds:
+    """The scorecard feeds read from the raw CSV exports, keyed by feed name."""
+    found = load_csv_feeds(spark, paths, SCORECARD_FEEDS)
+    return S.Feeds(
+        call_log=found["call_log"], contact_counts=found["contact_counts"],
+        dial_counts=found["dial_counts"], agent_states=found["agent_states"],
+        timecard_lines=found["timecard_lines"],
+        login_aliases=found["login_aliases"], nickname_map=found["nickname_map"])
+
+
+def agent_scorecard_from_csv(spark: SparkSession, paths: dict[str, str],
+                             period: Period = REPORT_PERIOD) -> DataFrame:
+    """The period scorecard straight from the CSV exports."""
+    return S.agent_scorecard(csv_scorecard_feeds(spark, paths), period)
