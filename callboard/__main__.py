@@ -1,8 +1,11 @@
 """Command line: build the period scorecard and publish it.
 
-    spark-submit -m callboard --feeds <folder of Parquet feeds> \\
+    python -m callboard --feeds <folder of Parquet feeds> \\
         --start 2024-03-11 --end 2024-03-24 --out <shared folder>
 
+On a cluster, ship the package with ``spark-submit --py-files callboard.zip
+callboard/__main__.py`` and the same arguments.
+
 or, from the raw CSV exports, ``--csv feed=path`` once per feed (call_log,
 dial_counts, contact_counts, agent_states, timecard_lines and optionally
 login_aliases, nickname_map). The report is written as a new snapshot under
