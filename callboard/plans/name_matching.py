@@ -31,8 +31,10 @@ from pyspark.sql import functions as F
 
 from callboard.functions import columns as C
 from callboard.operators import names as N
-from callboard.operators import timecard
-from callboard.plans.jobs import feeds
+from callboard.functions.params import REPORT_PERIOD, Period
+from callboard.operators import states, timecard
+from callboard.plans import scorecard as S
+from callboard.plans.jobs import feeds, scorecard_feeds
 
 
 def agent_names(dial_counts: DataFrame, nick: DataFrame) -> DataFrame:
@@ -57,6 +59,12 @@ def _key_counts(rows: DataFrame, first_col: str, prefix: str) -> DataFrame:
 
 def match_timecard_names(timecard_lines: DataFrame, nicknames: DataFrame, dial_counts: DataFrame) -> DataFrame:
     """One row per timecard block with the dialer login it matches and the rule that matched it."""
+    return match_blocks(timecard.blocks(timecard_lines, None, check_totals=False), nicknames, dial_counts)
+
+
+def match_blocks(blocks: DataFrame, nicknames: DataFrame, dial_counts: DataFrame,
+                 keep: tuple[str, ...] = ()) -> DataFrame:
+    """Match timecard blocks (as from ``timecard.blocks``) to dialer logins; ``keep`` names block columns to carry."""
     nick = N.nickname_keys(nicknames)
     agents = agent_names(dial_counts, nick)
 
@@ -73,9 +81,8 @@ def match_timecard_names(timecard_lines: DataFrame, nicknames: DataFrame, dial_c
                                           F.min("login").alias("last_login"),
                                           F.bool_and("_no_first").alias("last_no_first")))
 
-    blocks = timecard.blocks(timecard_lines, None, check_totals=False)
     last_text, first_text = N.split_payroll_name("name_text")
-    tc = blocks.select("source_file", "block_no", "employee_id", "name_text",
+    tc = blocks.select("source_file", "block_no", "employee_id", "name_text", *keep,
                        N.last_name_key(last_text).alias("last_key"), N.first_word(first_text).alias("first_raw"))
     tc = tc.join(nick, tc["first_raw"] == nick["nick_key"], "left")
     tc = tc.withColumn("first_key", F.coalesce("formal_key", "first_raw")).drop("nick_key", "formal_key")
@@ -102,7 +109,7 @@ def match_timecard_names(timecard_lines: DataFrame, nicknames: DataFrame, dial_c
     candidates = (F.when(unparsed, F.lit(0).cast("long"))
                   .when(full_n.isNull() & pre_n.isNull() & last_only, F.lit(1).cast("long"))
                   .otherwise(F.coalesce(full_n, pre_n, F.lit(0).cast("long"))))
-    matched = tc.select("source_file", "block_no", "employee_id", "name_text",
+    matched = tc.select("source_file", "block_no", "employee_id", "name_text", *keep,
                         rule.alias("match_rule"), candidates.alias("candidates"), login.alias("login"))
 
     agent_ref = agents.groupBy("login").agg(
@@ -114,11 +121,77 @@ def match_timecard_names(timecard_lines: DataFrame, nicknames: DataFrame, dial_c
     per_login = (matched.where(F.col("login").isNotNull()).groupBy("login")
                  .agg(F.count(F.lit(1)).alias("agent_blocks")))
     out = matched.join(agent_ref, "login", "left").join(per_login, "login", "left")
-    return out.select("source_file", "block_no", "employee_id", "name_text", "match_rule", "candidates",
+    return out.select("source_file", "block_no", "employee_id", "name_text", *keep, "match_rule", "candidates",
                       "login", "email", "agent_first_name", "agent_last_name",
                       F.coalesce("agent_blocks", F.lit(0).cast("long")).alias("agent_blocks"))
 
 
+def login_productivity(f: S.Feeds, period: Period = REPORT_PERIOD) -> DataFrame:
+    """The scorecard's activity columns with one row per lower-cased login.
+
+    Copies of an export row are dropped first (rows with equal email, or equal
+    email and work day, are copies), a login's rows under several email
+    domains are added up, and old logins are merged before sets are counted.
+    As in the scorecard, an agent needs contacts, sets, dials and calling
+    hours to appear.
+    """
+    sets = S.agent_sets(f.call_log, f.login_aliases, period, merge_aliases=True)
+    contacts = (S.contact_totals(f.contact_counts.dropDuplicates(["email"]))
+                .groupBy(F.lower("login").alias("login")).agg(F.sum("contacts").alias("contacts")))
+    dials = (S.dial_totals(f.dial_counts.dropDuplicates(["email"]))
+             .groupBy(F.lower("login").alias("login"))
+             .agg(F.sum("dials").alias("dials"), F.min_by("first_name", "email").alias("first_name"),
+                  F.min_by("last_name", "email").alias("last_name")))
+    state_rows = f.agent_states.where(F.col("email").isNotNull()).dropDuplicates(["email", "work_date"])
+    hours = states.calling_hours(state_rows.withColumn("login", F.lower(C.email_login("email"))), ["login"])
+    j = contacts.join(sets, "login").join(dials, "login").join(hours, "login")
+    ch = C.round2("calling_hours")
+    rounded = C.tier_round_hours(ch)
+    return j.select(
+        "login", C.display_name("first_name", "last_name").alias("display_name"), "dials", "contacts", "sets",
+        C.round2(C.ratio("sets", "dials") * F.lit(100.0)).alias("sets_per_dial_pct"),
+        C.round2(C.ratio("sets", "contacts")).alias("sets_per_contact"),
+        ch.alias("calling_hours"), C.whole_hours(ch).alias("whole_hours"),
+        rounded.alias("calling_hours_rounded"), C.ratio("sets", rounded).alias("sets_per_hour"))
+
+
+def scorecard_by_matched_names(f: S.Feeds, period: Period = REPORT_PERIOD) -> DataFrame:
+    """The period scorecard with one row per login, paid hours joined by matched login.
+
+    Paid hours of the blocks matched to one login are added up. Blocks that
+    match no login stay as rows of their own with paid hours only, as in the
+    display-name report, so no paid hour is lost. Keyed by login, namesakes no
+    longer multiply rows and a nickname no longer splits a person.
+    """
+    blocks = timecard.blocks(f.timecard_lines, f.nickname_map)
+    matched = match_blocks(blocks, f.nickname_map, f.dial_counts, keep=("display_name", "paid_hours"))
+    paid = (matched.where(F.col("login").isNotNull()).groupBy("login")
+            .agg(F.sum("paid_hours").alias("paid_hours"), F.count(F.lit(1)).alias("timecard_blocks"),
+                 F.min("display_name").alias("_timecard_name"),
+                 F.array_sort(F.collect_set("match_rule")).alias("match_rules")))
+    prod = login_productivity(f, period)
+    j = prod.join(paid, "login", "full")
+    util = F.try_divide(F.col("calling_hours"), F.col("paid_hours")) * F.lit(100.0)
+    cols = ("dials", "contacts", "sets", "sets_per_dial_pct", "sets_per_contact", "calling_hours",
+            "whole_hours", "calling_hours_rounded")
+    joined = j.select(
+        "login", F.coalesce("display_name", "_timecard_name").alias("display_name"), *cols, C.round2("sets_per_hour").alias("sets_per_hour"), "paid_hours",
+        util.alias("utilization_pct"), F.coalesce("timecard_blocks", F.lit(0).cast("long")).alias("timecard_blocks"),
+        "match_rules")
+    unmatched = matched.where(F.col("login").isNull()).select(
+        F.lit(None).cast("string").alias("login"), "display_name",
+        *[F.lit(None).cast(joined.schema[c].dataType).alias(c) for c in cols],
+        F.lit(None).cast("double").alias("sets_per_hour"), "paid_hours",
+        F.lit(None).cast("double").alias("utilization_pct"), F.lit(1).cast("long").alias("timecard_blocks"),
+        F.array("match_rule").alias("match_rules"))
+    out = joined.unionByName(unmatched)
+    return out.orderBy(F.desc_nulls_last("sets"), F.asc_nulls_last("display_name"), F.asc_nulls_last("login"))
+
+
+def agent_scorecard_matched_names_job(spark: SparkSession, folder: str, period: Period = REPORT_PERIOD) -> DataFrame:
+    return scorecard_by_matched_names(scorecard_feeds(spark, folder), period)
+
+
 def timecard_name_matching_job(spark: SparkSession, folder: str) -> DataFrame:
     f = feeds(spark, folder, "timecard_lines", "nickname_map", "dial_counts")
     return match_timecard_names(f["timecard_lines"], f["nickname_map"], f["dial_counts"])

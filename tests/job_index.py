@@ -69,6 +69,7 @@ JOBS = {
     "timecard_pay_breakdown": payroll.timecard_pay_breakdown_job,
     "paid_hours_by_file": payroll.paid_hours_by_file_job,
     "timecard_name_matching": name_matching.timecard_name_matching_job,
+    "agent_scorecard_matched_names": name_matching.agent_scorecard_matched_names_job,
     "resolve_alias_chains": aliases.resolve_alias_chains_job,
     "approx_distinct_callers_by_day": sketches.approx_distinct_callers_by_day_job,
     "approx_calling_hours_quantiles": sketches.approx_calling_hours_quantiles_job,

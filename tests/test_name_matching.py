@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from callboard.operators import timecard
 from callboard.plans import name_matching
@@ -167,3 +168,46 @@ def test_matches_brute_force_on_tables(spark, data_root, folder):
     nicknames = [(r["alias"], r["canonical"]) for r in nick.collect()]
     want = _brute_force(blocks, agents, nicknames)
     assert got == want
+
+
+def test_matched_scorecard_keeps_every_paid_hour_once(spark, small):
+    from callboard.plans import jobs
+
+    card = name_matching.agent_scorecard_matched_names_job(spark, small)
+    f = jobs.scorecard_feeds(spark, small)
+    blocks_total = timecard.blocks(f.timecard_lines, f.nickname_map).agg(F.sum("paid_hours")).first()[0]
+    got = card.agg(F.sum("paid_hours"), F.count("login"), F.countDistinct("login")).first()
+    assert abs(got[0] - blocks_total) < 1e-6
+    assert got[1] == got[2]
+    blocks = card.agg(F.sum("timecard_blocks")).first()[0]
+    assert blocks == timecard.blocks(f.timecard_lines, None, check_totals=False).count()
+
+
+def test_login_productivity_drops_copies_and_adds_domains(spark):
+    from callboard.plans import scorecard as S
+
+    # Made-up feeds: one agent under two email domains, with a copied row in each export.
+    counts = "email string, agent_group string, first_name string, last_name string, appointment_set_calls bigint"
+    dials = spark.createDataFrame([("ann@a.example", None, "Ann", "Lee", 10), ("ann@a.example", None, "Ann", "Lee", 10),
+                                   ("Ann@b.example", None, "Ann", "Lee", 5)], counts)
+    contacts = spark.createDataFrame([("ann@a.example", None, "Ann", "Lee", 4), ("ann@a.example", None, "Ann", "Lee", 4),
+                                      ("Ann@b.example", None, "Ann", "Lee", 1)], counts)
+    st = ("email string, agent_group string, first_name string, last_name string, work_date string, "
+          "after_call_work string, logged_in string, not_ready string, on_call string, ready string, ringing string")
+    day = ("2024/03/12", None, None, None, "01:00:00", "00:30:00", None)
+    agent_states = spark.createDataFrame([("ann@a.example", None, "Ann", "Lee", *day),
+                                          ("ann@a.example", None, "Ann", "Lee", *day),
+                                          ("Ann@b.example", None, "Ann", "Lee", *day)], st)
+    calls = spark.createDataFrame(
+        [(1, "2024-03-12 10:00:00", "ANN", "$5.00"), (2, "2024-03-12 11:00:00", "old_ann", "$5.00"),
+         (3, "2024-03-12 12:00:00", "ann", "$0.00")],
+        "lead_id long, called_at string, caller string, bonus string"
+    ).withColumn("called_at", F.col("called_at").cast("timestamp_ntz"))
+    aliases = spark.createDataFrame([("old_ann", "ann")], NICK_SCHEMA)
+    empty_lines = spark.createDataFrame([], SCHEMA)
+    f = S.Feeds(call_log=calls, contact_counts=contacts, dial_counts=dials, agent_states=agent_states,
+                timecard_lines=empty_lines, login_aliases=aliases, nickname_map=spark.createDataFrame([], NICK_SCHEMA))
+    rows = name_matching.login_productivity(f).collect()
+    assert len(rows) == 1
+    r = rows[0]
+    assert (r["login"], r["dials"], r["contacts"], r["sets"], r["calling_hours"]) == ("ann", 15, 5, 2, 3.0)
