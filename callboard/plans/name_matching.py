@@ -26,7 +26,7 @@ length of the name.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from callboard.functions import columns as C
@@ -50,11 +50,33 @@ def agent_names(dial_counts: DataFrame, nick: DataFrame) -> DataFrame:
     return rows.withColumn("first_key", F.coalesce("formal_key", "first_raw")).drop("nick_key", "formal_key")
 
 
-def _key_counts(rows: DataFrame, first_col: str, prefix: str) -> DataFrame:
-    """(last_key, <first_col>) -> number of distinct logins and the smallest one."""
-    return (rows.select("last_key", first_col, "login").distinct()
-            .groupBy("last_key", first_col)
-            .agg(F.count(F.lit(1)).alias(f"{prefix}_candidates"), F.min("login").alias(f"{prefix}_login")))
+# Kinds of agent key: same last name and (formal) first name; same last name
+# and a leading part of the first name; same last name alone.
+FULL, PREFIX, LAST = "full", "prefix", "last"
+
+
+def agent_keys(agents: DataFrame) -> DataFrame:
+    """Every agent key of the three kinds, reduced to one row per key.
+
+    Columns: last_key, kind, probe (the first-name text the key is looked up
+    by; empty for the last-name kind), candidates (distinct logins), agent
+    (login, email, first_name, last_name of the smallest login, with its
+    smallest email) and no_first (no row of the key has a first name).
+    """
+    named = F.col("first_raw").isNotNull()
+    probes = F.array(
+        F.when(named, F.struct(F.lit(FULL).alias("kind"), F.col("first_key").alias("probe"))),
+        F.struct(F.lit(LAST).alias("kind"), F.lit("").alias("probe")))
+    prefix_probes = F.when(named, F.transform(
+        F.array_distinct(F.concat(N.prefixes("first_raw"), N.prefixes("first_key"))),
+        lambda p: F.struct(F.lit(PREFIX).alias("kind"), p.alias("probe")))).otherwise(F.array())
+    rows = agents.select(
+        "last_key", "login", "email", "first_name", "last_name", "first_raw",
+        F.explode(F.filter(F.concat(probes, prefix_probes), lambda x: x.isNotNull())).alias("_k"))
+    return (rows.groupBy("last_key", F.col("_k.kind").alias("kind"), F.col("_k.probe").alias("probe"))
+            .agg(F.count_distinct("login").alias("candidates"),
+                 F.min(F.struct("login", "email", "first_name", "last_name")).alias("agent"),
+                 F.bool_and(F.col("first_raw").isNull()).alias("no_first")))
 
 
 def match_timecard_names(timecard_lines: DataFrame, nicknames: DataFrame, dial_counts: DataFrame) -> DataFrame:
@@ -64,22 +86,13 @@ def match_timecard_names(timecard_lines: DataFrame, nicknames: DataFrame, dial_c
 
 def match_blocks(blocks: DataFrame, nicknames: DataFrame, dial_counts: DataFrame,
                  keep: tuple[str, ...] = ()) -> DataFrame:
-    """Match timecard blocks (as from ``timecard.blocks``) to dialer logins; ``keep`` names block columns to carry."""
-    nick = N.nickname_keys(nicknames)
-    agents = agent_names(dial_counts, nick)
+    """Match timecard blocks (as from ``timecard.blocks``) to dialer logins; ``keep`` names block columns to carry.
 
-    named = agents.where(F.col("first_raw").isNotNull())
-    full_keys = _key_counts(named, "first_key", "full")
-    prefix_rows = named.select(
-        "last_key", "login",
-        F.explode(F.array_distinct(F.concat(N.prefixes("first_raw"), N.prefixes("first_key")))).alias("first_prefix"))
-    # Keyed by the prefix under the timecard column name it is compared with.
-    prefix_keys = _key_counts(prefix_rows, "first_prefix", "prefix").withColumnRenamed("first_prefix", "first_raw")
-
-    last_keys = (agents.select("last_key", "login", F.col("first_raw").isNull().alias("_no_first")).distinct()
-                 .groupBy("last_key").agg(F.count(F.lit(1)).alias("last_candidates"),
-                                          F.min("login").alias("last_login"),
-                                          F.bool_and("_no_first").alias("last_no_first")))
+    Each block looks up three keys in one join against ``agent_keys`` and the
+    hits are folded back to one row per block by a group on the block.
+    """
+    nick = N.nickname_keys(nicknames)
+    keys = agent_keys(agent_names(dial_counts, nick))
 
     last_text, first_text = N.split_payroll_name("name_text")
     tc = blocks.select("source_file", "block_no", "employee_id", "name_text", *keep,
@@ -87,43 +100,60 @@ def match_blocks(blocks: DataFrame, nicknames: DataFrame, dial_counts: DataFrame
     tc = tc.join(nick, tc["first_raw"] == nick["nick_key"], "left")
     tc = tc.withColumn("first_key", F.coalesce("formal_key", "first_raw")).drop("nick_key", "formal_key")
 
-    tc = tc.join(full_keys, ["last_key", "first_key"], "left")
-    tc = tc.join(prefix_keys, ["last_key", "first_raw"], "left")
-    tc = tc.join(last_keys, "last_key", "left")
-
-    full_n, pre_n = F.col("full_candidates"), F.col("prefix_candidates")
-    unparsed = F.col("last_key").isNull() | F.col("first_raw").isNull()
-    last_only = (F.col("last_candidates") == 1) & F.col("last_no_first")
+    parsed = F.col("last_key").isNotNull() & F.col("first_raw").isNotNull()
+    probes = F.when(parsed, F.array(
+        F.struct(F.lit(FULL).alias("kind"), F.col("first_key").alias("probe")),
+        F.struct(F.lit(PREFIX).alias("kind"), F.col("first_raw").alias("probe")),
+        F.struct(F.lit(LAST).alias("kind"), F.lit("").alias("probe"))))
+    looked = tc.select("*", F.explode_outer(probes).alias("_p")).select(
+        "*", F.col("_p.kind").alias("kind"), F.col("_p.probe").alias("probe")).drop("_p")
+    hits = looked.join(keys, ["last_key", "kind", "probe"], "left")
+
+    def pick(kind: str, c: str):
+        return F.max(F.when(F.col("kind") == kind, F.col(c)))
+
+    per_block = hits.groupBy("source_file", "block_no").agg(
+        F.first("employee_id", ignorenulls=True).alias("employee_id"),
+        F.first("name_text", ignorenulls=True).alias("name_text"),
+        *[F.first(k, ignorenulls=True).alias(k) for k in keep],
+        F.max(F.col("first_key") != F.col("first_raw")).alias("_nickname"),
+        F.max(parsed).alias("_parsed"),
+        pick(FULL, "candidates").alias("full_n"), pick(FULL, "agent").alias("full_agent"),
+        pick(PREFIX, "candidates").alias("pre_n"), pick(PREFIX, "agent").alias("pre_agent"),
+        pick(LAST, "candidates").alias("last_n"), pick(LAST, "agent").alias("last_agent"),
+        pick(LAST, "no_first").alias("last_no_first"))
+
+    full_n, pre_n = F.col("full_n"), F.col("pre_n")
+    unparsed = ~F.coalesce(F.col("_parsed"), F.lit(False))
+    last_only = (F.col("last_n") == 1) & F.col("last_no_first")
     rule = (F.when(unparsed, F.lit("unparsed"))
-            .when(full_n == 1, F.when(F.col("first_key") != F.col("first_raw"), F.lit("nickname"))
-                  .otherwise(F.lit("full_name")))
+            .when(full_n == 1, F.when(F.col("_nickname"), F.lit("nickname")).otherwise(F.lit("full_name")))
             .when(full_n > 1, F.lit("namesake"))
             .when(pre_n == 1, F.lit("first_name_prefix"))
             .when(pre_n > 1, F.lit("ambiguous_prefix"))
             .when(last_only, F.lit("last_name_only"))
             .otherwise(F.lit("no_match")))
-    login = (F.when(unparsed, F.lit(None).cast("string"))
-             .when(full_n == 1, F.col("full_login"))
-             .when(full_n.isNull() & (pre_n == 1), F.col("prefix_login"))
-             .when(full_n.isNull() & pre_n.isNull() & last_only, F.col("last_login")))
+    agent = (F.when(unparsed, F.lit(None))
+             .when(full_n == 1, F.col("full_agent"))
+             .when(full_n.isNull() & (pre_n == 1), F.col("pre_agent"))
+             .when(full_n.isNull() & pre_n.isNull() & last_only, F.col("last_agent")))
     candidates = (F.when(unparsed, F.lit(0).cast("long"))
                   .when(full_n.isNull() & pre_n.isNull() & last_only, F.lit(1).cast("long"))
                   .otherwise(F.coalesce(full_n, pre_n, F.lit(0).cast("long"))))
-    matched = tc.select("source_file", "block_no", "employee_id", "name_text", *keep,
-                        rule.alias("match_rule"), candidates.alias("candidates"), login.alias("login"))
-
-    agent_ref = agents.groupBy("login").agg(
-        F.min("email").alias("email"),
-        F.min_by("first_name", "email").alias("agent_first_name"),
-        F.min_by("last_name", "email").alias("agent_last_name"))
-    # Blocks per matched login, counted on the matched rows only so the many
-    # unmatched blocks never meet in one group.
-    per_login = (matched.where(F.col("login").isNotNull()).groupBy("login")
-                 .agg(F.count(F.lit(1)).alias("agent_blocks")))
-    out = matched.join(agent_ref, "login", "left").join(per_login, "login", "left")
-    return out.select("source_file", "block_no", "employee_id", "name_text", *keep, "match_rule", "candidates",
-                      "login", "email", "agent_first_name", "agent_last_name",
-                      F.coalesce("agent_blocks", F.lit(0).cast("long")).alias("agent_blocks"))
+    matched = per_block.select(
+        "source_file", "block_no", "employee_id", "name_text", *keep,
+        rule.alias("match_rule"), candidates.alias("candidates"), agent.alias("_agent"))
+
+    # Blocks per matched login, counted in a window keyed by the login, or by
+    # the block itself when unmatched, so unmatched blocks never meet in one group.
+    per_key = Window.partitionBy(F.coalesce(F.col("_agent.login"), F.concat_ws(
+        "#", F.lit(""), F.col("source_file"), F.col("block_no").cast("string"))))
+    agent_blocks = F.when(F.col("_agent").isNotNull(), F.count(F.lit(1)).over(per_key)).otherwise(F.lit(0))
+    return matched.select(
+        "source_file", "block_no", "employee_id", "name_text", *keep, "match_rule", "candidates",
+        F.col("_agent.login").alias("login"), F.col("_agent.email").alias("email"),
+        F.col("_agent.first_name").alias("agent_first_name"), F.col("_agent.last_name").alias("agent_last_name"),
+        agent_blocks.cast("long").alias("agent_blocks"))
 
 
 def login_productivity(f: S.Feeds, period: Period = REPORT_PERIOD) -> DataFrame:
@@ -165,26 +195,23 @@ def scorecard_by_matched_names(f: S.Feeds, period: Period = REPORT_PERIOD) -> Da
     """
     blocks = timecard.blocks(f.timecard_lines, f.nickname_map)
     matched = match_blocks(blocks, f.nickname_map, f.dial_counts, keep=("display_name", "paid_hours"))
-    paid = (matched.where(F.col("login").isNotNull()).groupBy("login")
-            .agg(F.sum("paid_hours").alias("paid_hours"), F.count(F.lit(1)).alias("timecard_blocks"),
-                 F.min("display_name").alias("_timecard_name"),
+    # One group per matched login, and one per unmatched block, in a single pass.
+    key = F.coalesce(F.col("login"), F.concat_ws("#", F.lit(""), F.col("source_file"),
+                                                  F.col("block_no").cast("string")))
+    paid = (matched.groupBy(key.alias("_key"))
+            .agg(F.max("login").alias("_paid_login"), F.sum("paid_hours").alias("paid_hours"),
+                 F.count(F.lit(1)).alias("timecard_blocks"), F.min("display_name").alias("_timecard_name"),
                  F.array_sort(F.collect_set("match_rule")).alias("match_rules")))
     prod = login_productivity(f, period)
-    j = prod.join(paid, "login", "full")
+    j = prod.join(paid, prod["login"] == paid["_key"], "full")
     util = F.try_divide(F.col("calling_hours"), F.col("paid_hours")) * F.lit(100.0)
-    cols = ("dials", "contacts", "sets", "sets_per_dial_pct", "sets_per_contact", "calling_hours",
-            "whole_hours", "calling_hours_rounded")
-    joined = j.select(
-        "login", F.coalesce("display_name", "_timecard_name").alias("display_name"), *cols, C.round2("sets_per_hour").alias("sets_per_hour"), "paid_hours",
+    out = j.select(
+        F.coalesce("login", "_paid_login").alias("login"),
+        F.coalesce("display_name", "_timecard_name").alias("display_name"),
+        "dials", "contacts", "sets", "sets_per_dial_pct", "sets_per_contact", "calling_hours",
+        "whole_hours", "calling_hours_rounded", C.round2("sets_per_hour").alias("sets_per_hour"), "paid_hours",
         util.alias("utilization_pct"), F.coalesce("timecard_blocks", F.lit(0).cast("long")).alias("timecard_blocks"),
         "match_rules")
-    unmatched = matched.where(F.col("login").isNull()).select(
-        F.lit(None).cast("string").alias("login"), "display_name",
-        *[F.lit(None).cast(joined.schema[c].dataType).alias(c) for c in cols],
-        F.lit(None).cast("double").alias("sets_per_hour"), "paid_hours",
-        F.lit(None).cast("double").alias("utilization_pct"), F.lit(1).cast("long").alias("timecard_blocks"),
-        F.array("match_rule").alias("match_rules"))
-    out = joined.unionByName(unmatched)
     return out.orderBy(F.desc_nulls_last("sets"), F.asc_nulls_last("display_name"), F.asc_nulls_last("login"))
 
 
