@@ -193,6 +193,19 @@ AGENT_CONVERSION_SQL = (_with(SET_KEYS, CONTACT_TOTALS, DIAL_TOTALS, CONTACTS, C
 
 AGENT_CALLING_HOURS_SQL = _with(_calling_hours_cte("hours")) + "SELECT login, calling_hours FROM hours"
 
+# Calling hours per email and readable work day.
+AGENT_DAILY_CALLING_HOURS_SQL = """
+WITH parts AS (
+  SELECT email, CAST(try_strptime(work_date, '%Y/%m/%d') AS DATE) AS work_date,
+    coalesce(sum({oh}), 0) AS oh, coalesce(sum({om}), 0) AS om, coalesce(sum({os}), 0) AS os,
+    coalesce(sum({rh}), 0) AS rh, coalesce(sum({rm}), 0) AS rm, coalesce(sum({rs}), 0) AS rs
+  FROM agent_states
+  WHERE email IS NOT NULL AND try_strptime(work_date, '%Y/%m/%d') IS NOT NULL
+  GROUP BY 1, 2)
+SELECT email, work_date, {hours} AS calling_hours FROM parts""".format(
+    oh=_part("on_call", 1), om=_part("on_call", 2), os=_part("on_call", 3),
+    rh=_part("ready", 1), rm=_part("ready", 2), rs=_part("ready", 3), hours=CALLING_HOURS_EXPR)
+
 AGENT_PRODUCTIVITY_SQL = (_with(SET_KEYS, CONTACT_TOTALS, DIAL_TOTALS, CONTACTS, CONVERSION,
                                 _calling_hours_cte("hours"), _productivity("hours"))
                           + "SELECT * FROM agent_productivity_full")
@@ -616,6 +629,7 @@ REFERENCE_SQL = {
     "agent_contacts": AGENT_CONTACTS_SQL,
     "agent_conversion": AGENT_CONVERSION_SQL,
     "agent_calling_hours": AGENT_CALLING_HOURS_SQL,
+    "agent_daily_calling_hours": AGENT_DAILY_CALLING_HOURS_SQL,
     "agent_productivity": AGENT_PRODUCTIVITY_SQL,
     "agent_paid_hours": AGENT_PAID_HOURS_SQL,
     "agent_scorecard": AGENT_SCORECARD_SQL,
