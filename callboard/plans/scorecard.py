@@ -121,23 +121,27 @@ def combine_with_payroll(productivity: DataFrame, paid: DataFrame, percent_text:
 
 
 def productivity_rows(f: Feeds, period: Period = REPORT_PERIOD, merge_aliases: bool = False,
-                      hours: DataFrame | None = None) -> DataFrame:
-    """Steps up to the productivity table, with optional calling-hours override."""
-    sets = agent_sets(f.call_log, f.login_aliases, period, merge_aliases)
+                      hours: DataFrame | None = None, sets: DataFrame | None = None) -> DataFrame:
+    """Steps up to the productivity table, with optional calling-hours and set-count overrides."""
+    if sets is None:
+        sets = agent_sets(f.call_log, f.login_aliases, period, merge_aliases)
     conv = agent_conversion(agent_contacts(f.contact_counts, sets), f.dial_counts)
     hours = agent_calling_hours(f.agent_states) if hours is None else hours
     return agent_productivity(conv, hours)
 
 
 def agent_scorecard(f: Feeds, period: Period = REPORT_PERIOD, merge_aliases: bool = False,
-                    percent_text: bool = False, period_hours: bool = False) -> DataFrame:
+                    percent_text: bool = False, period_hours: bool = False,
+                    sets: DataFrame | None = None) -> DataFrame:
     """The full report for a period.
 
     ``period_hours`` takes calling hours from the period's state rows only, so
     hours and sets cover the same days; by default the whole export counts.
+    ``sets`` supplies (login, sets) counted elsewhere, such as by a stream,
+    in place of counting the call log.
     """
     hours = None
     if period_hours:
         hours = agent_calling_hours(states.filter_work_period(f.agent_states, period))
-    prod = productivity_rows(f, period, merge_aliases, hours)
+    prod = productivity_rows(f, period, merge_aliases, hours, sets)
     return combine_with_payroll(prod, agent_paid_hours(f.timecard_lines, f.nickname_map), percent_text)

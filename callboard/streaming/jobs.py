@@ -9,8 +9,10 @@ table that a replayed batch cannot double:
   batch's updated keys replace their rows in a versioned snapshot table,
   which is idempotent because the updated rows carry full totals;
 * ingestion appends each batch's new rows to a replay-safe batch log;
-* the streaming scorecard lands every feed in such a log and republishes
-  the complete scorecard, computed from the landed rows, after each batch.
+* the streaming scorecard keeps running set counts per caller key from the
+  call-log stream, lands the four per-agent feeds in such logs, and
+  republishes the complete scorecard after each batch; the call log itself
+  is never stored or re-read, so a republish costs the per-agent tables only.
 
 Lookups (login aliases, nicknames) are static tables joined to the stream.
 """
@@ -146,6 +148,9 @@ def run_call_log_ingest(spark: SparkSession, stream: DataFrame, root: str, once:
 
 # The streaming scorecard.
 
+# The per-agent feeds, small beside the call log, kept whole as they arrive.
+AGENT_FEEDS = tuple(n for n in SCORECARD_FEEDS if n != "call_log")
+
 def _land(log: sinks.BatchLog, after: Callable[[], None]) -> Callable:
     def land(batch: DataFrame, batch_id: int) -> None:
         log.write(batch, batch_id)
@@ -153,30 +158,51 @@ def _land(log: sinks.BatchLog, after: Callable[[], None]) -> Callable:
     return land
 
 
+KEY_SETS_SCHEMA = StructType([StructField("key", StringType()), StructField("sets", LongType())])
+
+
+def key_sets_stream(stream: DataFrame, period: Period) -> DataFrame:
+    """Running set counts of the period per lower-cased caller key over a call-log stream."""
+    return calls.count_by_key(calls.period_set_rows(stream.select("called_at", "caller", "bonus"), period))
+
+
+def _then(first: Callable, after: Callable[[], None]) -> Callable:
+    def both(batch: DataFrame, batch_id: int) -> None:
+        first(batch, batch_id)
+        after()
+    return both
+
+
 class StreamingScorecard:
-    """Lands the five feeds from streams and republishes the scorecard after each batch."""
+    """Counts sets from the call-log stream, lands the other feeds, and republishes the scorecard."""
 
     def __init__(self, spark: SparkSession, root: str, aliases: DataFrame, nicknames: DataFrame,
                  schemas: dict[str, StructType], period: Period = REPORT_PERIOD):
         self.spark, self.root, self.period = spark, root.rstrip("/"), period
         self.aliases, self.nicknames, self.schemas = aliases, nicknames, schemas
-        self.logs = {n: sinks.BatchLog(spark, f"{self.root}/landed/{n}") for n in SCORECARD_FEEDS}
+        self.logs = {n: sinks.BatchLog(spark, f"{self.root}/landed/{n}") for n in AGENT_FEEDS}
+        self.key_sets = sinks.VersionedTable(spark, f"{self.root}/key_sets")
         self.published = sinks.VersionedTable(spark, f"{self.root}/published")
         # The feeds' streams run side by side; one publication at a time.
         self._lock = threading.Lock()
 
     def scorecard(self) -> DataFrame:
-        landed = {n: self.logs[n].read(self.schemas[n]) for n in SCORECARD_FEEDS}
-        feeds = S.Feeds(login_aliases=self.aliases, nickname_map=self.nicknames, **landed)
-        return S.agent_scorecard(feeds, self.period)
+        landed = {n: self.logs[n].read(self.schemas[n]) for n in AGENT_FEEDS}
+        per_key = (self.key_sets.read() if self.key_sets.latest() is not None
+                   else self.spark.createDataFrame([], KEY_SETS_SCHEMA))
+        sets = calls.map_aliases(per_key, self.aliases).select("login", "sets")
+        no_calls = self.spark.createDataFrame([], self.schemas["call_log"])
+        feeds = S.Feeds(call_log=no_calls, login_aliases=self.aliases, nickname_map=self.nicknames, **landed)
+        return S.agent_scorecard(feeds, self.period, sets=sets)
 
     def publish(self) -> int:
         with self._lock:
             return self.published.commit(self.scorecard())
 
     def start(self, streams: dict[str, DataFrame], once: bool = True) -> list:
-        queries = []
-        for n in SCORECARD_FEEDS:
+        queries = [_run(key_sets_stream(streams["call_log"], self.period), once, f"{self.root}/checkpoint/call_log",
+                        _then(_merge_by_key(self.key_sets, ["key"], KEY_SETS_SCHEMA), self.publish), "update")]
+        for n in AGENT_FEEDS:
             queries.append(_run(streams[n], once, f"{self.root}/checkpoint/{n}",
                                 _land(self.logs[n], self.publish), "append"))
         return queries
