@@ -10,6 +10,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from callboard.functions.params import Period
 
@@ -137,9 +138,10 @@ class BatchLog:
     after a failure never adds its rows twice.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, partition_by: tuple[str, ...] = ()):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.partition_by = tuple(partition_by)
 
     def committed(self) -> dict[int, str]:
         fs, hroot, jvm = _hadoop_fs(self.spark, self.root)
@@ -160,11 +162,30 @@ class BatchLog:
         """Write the batch unless it already committed; True when written."""
         if batch_id in self.committed():
             return False
-        df.write.mode("error").parquet(f"{self.root}/b={batch_id:012d}/a={uuid.uuid4().hex}")
+        writer = df.write.mode("error")
+        if self.partition_by:
+            writer = writer.partitionBy(*self.partition_by)
+        writer.parquet(f"{self.root}/b={batch_id:012d}/a={uuid.uuid4().hex}")
         return True
 
     def read(self, schema) -> DataFrame:
+        """Every committed batch. With ``partition_by``, ``schema`` must include those columns,
+        and filters on them skip the folders of other values."""
         paths = [p for _, p in sorted(self.committed().items())]
+        if self.partition_by:
+            # A batch with no rows has no partition folders; it adds nothing and
+            # would not share the others' folder layout, so it is left out.
+            paths = [p for p in paths if self._has_partitions(p)]
         if not paths:
             return self.spark.createDataFrame([], schema)
+        if self.partition_by:
+            # Read from the common root so that every attempt folder shares one
+            # layout (b=, a=, then the partition columns); b and a are dropped.
+            reader = self.spark.read.option("basePath", self.root)
+            return reader.parquet(*paths).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
         return self.spark.read.schema(schema).parquet(*paths)
+
+    def _has_partitions(self, path: str) -> bool:
+        fs, hpath, _ = _hadoop_fs(self.spark, path)
+        prefix = f"{self.partition_by[0]}="
+        return any(st.isDirectory() and st.getPath().getName().startswith(prefix) for st in fs.listStatus(hpath))

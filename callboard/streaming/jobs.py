@@ -129,19 +129,34 @@ def run_state_hours(spark: SparkSession, stream: DataFrame, root: str, once: boo
 
 def _new_distinct_rows(log: sinks.BatchLog, schema: StructType) -> Callable:
     cols = list(schema.fieldNames())
+    stored = StructType(schema.fields + [StructField("_h", LongType()), StructField("log_day", DateType())])
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.select(*cols).distinct().withColumn("_h", F.xxhash64(*cols))
-        seen = log.read(StructType(schema.fields + [StructField("_h", LongType())]))
+        fresh = (batch.select(*cols).distinct().withColumn("_h", F.xxhash64(*cols))
+                 .withColumn("log_day", F.to_date("logged_at")))
+        # Equal rows share their log day, so only the days of this batch are read
+        # back from the log (the folders of other days are skipped); the list
+        # holds one date per day the batch touches.
+        days = [r[0] for r in fresh.select("log_day").distinct().collect()]
+        on_days = F.col("log_day").isin([d for d in days if d is not None])
+        if None in days:
+            on_days = on_days | F.col("log_day").isNull()
+        seen = log.read(stored).where(on_days)
         # Equal rows have equal hashes: join on the hash, then compare every column.
         cond = [fresh["_h"] == seen["_h"]] + [fresh[c].eqNullSafe(seen[c]) for c in cols]
         log.write(fresh.join(seen, cond, "left_anti"), batch_id)
     return ingest
 
 
+def ingested_rows(log: sinks.BatchLog, schema: StructType) -> DataFrame:
+    """The rows an ingest has kept so far, with the call-log columns only."""
+    stored = StructType(schema.fields + [StructField("_h", LongType()), StructField("log_day", DateType())])
+    return log.read(stored).drop("_h", "log_day")
+
+
 def run_call_log_ingest(spark: SparkSession, stream: DataFrame, root: str, once: bool = True):
     schema = stream.select(*CALL_LOG_COLUMNS).schema
-    log = sinks.BatchLog(spark, f"{root}/table")
+    log = sinks.BatchLog(spark, f"{root}/table", partition_by=("log_day",))
     q = _run(stream.select(*CALL_LOG_COLUMNS), once, f"{root}/checkpoint", _new_distinct_rows(log, schema), "append")
     return q, log, schema
 
@@ -241,7 +256,7 @@ def streaming_call_log_ingest_job(spark: SparkSession, folder: str, root: str |
     root = root or sinks.fresh_run_path(spark, "streaming_call_log_ingest")
     q, log, schema = run_call_log_ingest(spark, feed_stream(spark, folder, "call_log", found["call_log"].schema), root)
     _wait([q])
-    return log.read(StructType(schema.fields + [StructField("_h", LongType())])).drop("_h")
+    return ingested_rows(log, schema)
 
 
 def streaming_scorecard_job(spark: SparkSession, folder: str, period: Period = REPORT_PERIOD,

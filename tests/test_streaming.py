@@ -78,7 +78,7 @@ def test_ingest_keeps_each_distinct_row_once(spark):
     schema = spark.createDataFrame([], SCHEMA).schema
     q, log, out_schema = ST.run_call_log_ingest(spark, ST.folder_stream(spark, inbox, schema, max_files=1), root)
     q.awaitTermination()
-    got = sorted(map(tuple, log.read(out_schema.add("_h", "long")).drop("_h").collect()))
+    got = sorted(map(tuple, ST.ingested_rows(log, out_schema).collect()))
     assert got == sorted(set(rows))
 
 
