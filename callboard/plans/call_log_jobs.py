@@ -102,7 +102,14 @@ def late_sets(call_log: DataFrame, aliases: DataFrame, period: Period) -> DataFr
 
 
 def repeat_leads(call_log: DataFrame) -> DataFrame:
-    distinct_rows = call_log.select(*CALL_LOG_COLUMNS).distinct()
+    """Leads with two or more distinct call rows.
+
+    Rows are hashed by lead_id once; the row de-duplication, the per-lead
+    counts and the distinct callers all group within that one partitioning,
+    so the call log is shuffled a single time. A lead's rows are few, so no
+    partition grows with a busy caller.
+    """
+    distinct_rows = call_log.select(*CALL_LOG_COLUMNS).repartition("lead_id").distinct()
     g = distinct_rows.groupBy("lead_id").agg(
         F.count(F.lit(1)).alias("calls"), F.min("called_at").alias("first_called_at"),
         F.max("called_at").alias("last_called_at"), F.countDistinct(C.caller_key("caller")).alias("callers"))
