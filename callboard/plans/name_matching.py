@@ -161,11 +161,13 @@ def login_productivity(f: S.Feeds, period: Period = REPORT_PERIOD) -> DataFrame:
 
     Copies of an export row are dropped first (rows with equal email, or equal
     email and work day, are copies), a login's rows under several email
-    domains are added up, and old logins are merged before sets are counted.
+    domains are added up, and old logins are merged before sets are counted;
+    every login is compared lower-cased.
     As in the scorecard, an agent needs contacts, sets, dials and calling
     hours to appear.
     """
-    sets = S.agent_sets(f.call_log, f.login_aliases, period, merge_aliases=True)
+    sets = (S.agent_sets(f.call_log, f.login_aliases, period, merge_aliases=True)
+            .groupBy(F.lower("login").alias("login")).agg(F.sum("sets").cast("long").alias("sets")))
     contacts = (S.contact_totals(f.contact_counts.dropDuplicates(["email"]))
                 .groupBy(F.lower("login").alias("login")).agg(F.sum("contacts").alias("contacts")))
     dials = (S.dial_totals(f.dial_counts.dropDuplicates(["email"]))

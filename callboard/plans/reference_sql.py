@@ -622,6 +622,43 @@ SELECT a.alias, CASE WHEN e.cyc THEN NULL ELSE e.pos END AS final,
 FROM login_aliases a LEFT JOIN (SELECT alias, bool_or(cyc) AS cyc, max(pos) AS pos, max(steps) AS steps
                                 FROM ends GROUP BY alias) e ON a.alias = e.alias"""
 
+# Activity per lower-cased login with export copies dropped, email domains
+# added up and old logins merged before counting.
+LOGIN_PRODUCTIVITY_SQL = _with(MERGED_SET_KEYS) + f"""
+, login_sets AS (SELECT lower(login) AS login, CAST(sum(sets) AS BIGINT) AS sets FROM agent_sets GROUP BY 1),
+contacts AS (
+  SELECT lower(split_part(email, '@', 1)) AS login, sum({_row_sum(CONTACT_COLUMNS)}) AS contacts
+  FROM (SELECT DISTINCT ON (email) * FROM contact_counts) GROUP BY 1),
+dials AS (
+  SELECT lower(split_part(email, '@', 1)) AS login, sum({_row_sum(DIAL_COUNT_COLUMNS)}) AS dials,
+         arg_min(first_name, email) AS first_name, arg_min(last_name, email) AS last_name
+  FROM (SELECT DISTINCT ON (email) * FROM dial_counts) GROUP BY 1),
+parts AS (
+  SELECT lower(split_part(email, '@', 1)) AS login,
+    coalesce(sum({_part("on_call", 1)}), 0) AS oh, coalesce(sum({_part("on_call", 2)}), 0) AS om,
+    coalesce(sum({_part("on_call", 3)}), 0) AS os, coalesce(sum({_part("ready", 1)}), 0) AS rh,
+    coalesce(sum({_part("ready", 2)}), 0) AS rm, coalesce(sum({_part("ready", 3)}), 0) AS rs
+  FROM (SELECT DISTINCT ON (email, work_date) * FROM agent_states WHERE email IS NOT NULL) GROUP BY 1),
+joined AS (
+  SELECT c.login, d.first_name || ' ' || substring(d.last_name, 1, 1) AS display_name, d.dials, c.contacts,
+         s.sets, {_r2("CAST(s.sets AS DOUBLE) / nullif(d.dials, 0) * 100")} AS sets_per_dial_pct,
+         {_r2("CAST(s.sets AS DOUBLE) / nullif(c.contacts, 0)")} AS sets_per_contact,
+         {_r2(CALLING_HOURS_EXPR)} AS calling_hours
+  FROM contacts c JOIN login_sets s ON c.login = s.login JOIN dials d ON c.login = d.login
+       JOIN parts p ON c.login = p.login),
+tiered AS (
+  SELECT *, CAST(trunc(calling_hours) AS BIGINT) AS whole_hours,
+         CAST(trunc(calling_hours) AS DOUBLE) + CASE
+           WHEN round_even((calling_hours % 1) * 100, 0) >= 90 THEN 1.0
+           WHEN round_even((calling_hours % 1) * 100, 0) >= 65 THEN 0.75
+           WHEN round_even((calling_hours % 1) * 100, 0) >= 40 THEN 0.5
+           WHEN round_even((calling_hours % 1) * 100, 0) >= 15 THEN 0.25 ELSE 0.0 END AS calling_hours_rounded
+  FROM joined)
+SELECT login, display_name, dials, contacts, sets, sets_per_dial_pct, sets_per_contact, calling_hours,
+       whole_hours, calling_hours_rounded, CAST(sets AS DOUBLE) / nullif(calling_hours_rounded, 0) AS sets_per_hour
+FROM tiered"""
+
+
 REFERENCE_SQL = {
     "agent_sets": AGENT_SETS_SQL,
     "agent_contact_totals": AGENT_CONTACT_TOTALS_SQL,

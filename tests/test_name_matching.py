@@ -8,11 +8,14 @@ from __future__ import annotations
 import os
 
 import pytest
+from compare import assert_same_rows, duckdb_over, rows_of_duck, rows_of_spark
 from pyspark.sql import functions as F
 
 from callboard.operators import timecard
-from callboard.plans import name_matching
-from tests.test_timecard import SCHEMA, block, numbered
+from callboard.plans import jobs, name_matching
+from callboard.plans import scorecard as S
+from callboard.plans.reference_sql import LOGIN_PRODUCTIVITY_SQL
+from test_timecard import SCHEMA, block, numbered
 
 DIAL_SCHEMA = "email string, first_name string, last_name string"
 NICK_SCHEMA = "alias string, canonical string"
@@ -171,8 +174,6 @@ def test_matches_brute_force_on_tables(spark, data_root, folder):
 
 
 def test_matched_scorecard_keeps_every_paid_hour_once(spark, small):
-    from callboard.plans import jobs
-
     card = name_matching.agent_scorecard_matched_names_job(spark, small)
     f = jobs.scorecard_feeds(spark, small)
     blocks_total = timecard.blocks(f.timecard_lines, f.nickname_map).agg(F.sum("paid_hours")).first()[0]
@@ -184,7 +185,6 @@ def test_matched_scorecard_keeps_every_paid_hour_once(spark, small):
 
 
 def test_login_productivity_drops_copies_and_adds_domains(spark):
-    from callboard.plans import scorecard as S
 
     # Made-up feeds: one agent under two email domains, with a copied row in each export.
     counts = "email string, agent_group string, first_name string, last_name string, appointment_set_calls bigint"
@@ -211,3 +211,10 @@ def test_login_productivity_drops_copies_and_adds_domains(spark):
     assert len(rows) == 1
     r = rows[0]
     assert (r["login"], r["dials"], r["contacts"], r["sets"], r["calling_hours"]) == ("ann", 15, 5, 2, 3.0)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+def test_login_productivity_matches_sql(spark, data_root, folder):
+    d = os.path.join(data_root, folder)
+    got = name_matching.login_productivity(jobs.scorecard_feeds(spark, d))
+    assert_same_rows(rows_of_spark(got), rows_of_duck(duckdb_over(d), LOGIN_PRODUCTIVITY_SQL))
