@@ -217,6 +217,36 @@ def scorecard_by_matched_names(f: S.Feeds, period: Period = REPORT_PERIOD) -> Da
     return out.orderBy(F.desc_nulls_last("sets"), F.asc_nulls_last("display_name"), F.asc_nulls_last("login"))
 
 
+def paid_vs_logged_hours(f: S.Feeds) -> DataFrame:
+    """Per matched login, paid timecard hours beside the hours logged in to the dialer.
+
+    Logged-in hours come from the state export (copies dropped, all of a
+    login's email domains added up), over the whole export as the timecard
+    covers it. ``unlogged_paid_hours`` is paid minus logged-in time: large
+    values point at paid time with no dialer session, negative ones at
+    sessions with no pay. Logins with no timecard match are left out.
+    """
+    blocks = timecard.blocks(f.timecard_lines, f.nickname_map)
+    matched = match_blocks(blocks, f.nickname_map, f.dial_counts, keep=("paid_hours",))
+    paid = (matched.where(F.col("login").isNotNull()).groupBy("login")
+            .agg(F.sum("paid_hours").alias("paid_hours"), F.count(F.lit(1)).alias("timecard_blocks"),
+                 F.min("agent_first_name").alias("first_name"), F.min("agent_last_name").alias("last_name")))
+    rows = f.agent_states.where(F.col("email").isNotNull()).dropDuplicates(["email", "work_date"])
+    sums = states.part_sums(rows.withColumn("login", F.lower(C.email_login("email"))), ["login"],
+                            states_used=("logged_in",))
+    logged = sums.select("login", C.state_hours("logged_in_h", "logged_in_m", "logged_in_s").alias("logged_in_hours"))
+    j = paid.join(logged, "login", "left")
+    return j.select(
+        "login", C.display_name("first_name", "last_name").alias("display_name"), "timecard_blocks",
+        "paid_hours", "logged_in_hours",
+        C.round2(F.col("paid_hours") - F.coalesce("logged_in_hours", F.lit(0.0))).alias("unlogged_paid_hours"),
+        C.round2(C.ratio("logged_in_hours", "paid_hours") * F.lit(100.0)).alias("logged_pct"))
+
+
+def paid_vs_logged_hours_job(spark: SparkSession, folder: str) -> DataFrame:
+    return paid_vs_logged_hours(scorecard_feeds(spark, folder))
+
+
 def agent_scorecard_matched_names_job(spark: SparkSession, folder: str, period: Period = REPORT_PERIOD) -> DataFrame:
     return scorecard_by_matched_names(scorecard_feeds(spark, folder), period)
 

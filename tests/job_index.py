@@ -70,6 +70,7 @@ JOBS = {
     "paid_hours_by_file": payroll.paid_hours_by_file_job,
     "timecard_name_matching": name_matching.timecard_name_matching_job,
     "agent_scorecard_matched_names": name_matching.agent_scorecard_matched_names_job,
+    "paid_vs_logged_hours": name_matching.paid_vs_logged_hours_job,
     "resolve_alias_chains": aliases.resolve_alias_chains_job,
     "approx_distinct_callers_by_day": sketches.approx_distinct_callers_by_day_job,
     "approx_calling_hours_quantiles": sketches.approx_calling_hours_quantiles_job,

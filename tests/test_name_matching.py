@@ -218,3 +218,25 @@ def test_login_productivity_matches_sql(spark, data_root, folder):
     d = os.path.join(data_root, folder)
     got = name_matching.login_productivity(jobs.scorecard_feeds(spark, d))
     assert_same_rows(rows_of_spark(got), rows_of_duck(duckdb_over(d), LOGIN_PRODUCTIVITY_SQL))
+
+
+def test_paid_vs_logged_hours_on_built_rows(spark):
+    # Made-up agents, state rows and timecard blocks.
+    st = ("email string, agent_group string, first_name string, last_name string, work_date string, "
+          "after_call_work string, logged_in string, not_ready string, on_call string, ready string, ringing string")
+    day = (None, "07:30:00", None, "01:00:00", None, None)
+    agent_states = spark.createDataFrame([
+        ("aplum@d.example", None, "Anabel", "Plum", "2024/03/12", *day),
+        ("aplum@d.example", None, "Anabel", "Plum", "2024/03/12", *day),      # a copy
+        ("APlum@other.example", None, "Anabel", "Plum", "2024/03/13", *day),  # second domain
+        ("bvan@d.example", None, "Bory", "Van Stone", "2024/03/12", *day),
+    ], st)
+    lines = spark.createDataFrame(numbered("tc.csv", [block(1, "Plum, Anabel", 16.0), block(2, "Van Stone, Bory", 8.0),
+                                                      block(3, "Outsider, Ivo", 8.0)]), SCHEMA)
+    f = S.Feeds(call_log=spark.createDataFrame([], "called_at timestamp_ntz, caller string, bonus string"),
+                contact_counts=_agents(spark), dial_counts=_agents(spark), agent_states=agent_states,
+                timecard_lines=lines, login_aliases=spark.createDataFrame([], NICK_SCHEMA),
+                nickname_map=spark.createDataFrame([], NICK_SCHEMA))
+    got = {r["login"]: (r["paid_hours"], r["logged_in_hours"], r["unlogged_paid_hours"], r["logged_pct"])
+           for r in name_matching.paid_vs_logged_hours(f).collect()}
+    assert got == {"aplum": (16.0, 15.0, 1.0, 93.75), "bvan": (8.0, 7.5, 0.5, 93.75)}

@@ -19,6 +19,7 @@ NEEDS_ONE_TOTAL = {
     "agent_paid_hours", "agent_scorecard", "agent_scorecard_merged_aliases", "agent_scorecard_percent_text",
     "agent_scorecard_period_hours", "scorecard_totals", "timecard_only_employees", "export_scorecard",
     "timecard_blocks", "paid_hours_by_file", "streaming_scorecard", "agent_scorecard_matched_names",
+    "paid_vs_logged_hours",
 }
 
 
