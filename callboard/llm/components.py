@@ -1,0 +1,48 @@
+"""Connected components of a graph given as a table of links."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from callboard.llm.tables import stored
+
+
+def _smallest_neighbour(links: DataFrame) -> DataFrame:
+    return links.groupBy("a").agg(F.min("b").alias("low"))
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """Link every larger neighbour of a node to the smallest node around it."""
+    both = links.union(links.select("b", "a")).toDF("a", "b")
+    low = _smallest_neighbour(both).select("a", F.least("a", "low").alias("low"))
+    return both.join(low, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Link a node and its smaller neighbours to the smallest of them."""
+    low = _smallest_neighbour(links)
+    moved = links.join(low, "a").where("b > low").select(F.col("b").alias("a"), F.col("low").alias("b"))
+    return moved.union(low).distinct()
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """Map every linked node to the smallest node it can reach.
+
+    ``links`` has two columns of one orderable type, in any direction; repeated links, loops
+    and nulls are allowed. Returns ``node``, ``component``, one row per node that has a link to
+    another node. Large-star and small-star steps alternate until the links no longer change, a
+    number of rounds that grows with the logarithm of the graph's size. Every round is one
+    stored table; no node's neighbours are ever gathered in one row.
+    """
+    a, b = links.columns
+    links = links.toDF("a", "b").where("a <> b")
+    links = stored(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
+    before = None
+    while True:
+        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == before or not state[0]:
+            return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
+                links.select("b", "b").distinct())
+        before = state
+        links = stored(_small_star(_large_star(links)), "links")
