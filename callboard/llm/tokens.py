@@ -55,18 +55,18 @@ class BatchEncoder:
             split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split.get("add_prefix_space", True)
             and parts["normalizer"] is None and parts["truncation"] is None and parts["padding"] is None
             and not any(t["lstrip"] or t["rstrip"] or " " in t["content"] or t["content"].isalpha() for t in added))
-        self.known: dict[str, list[int]] = {}
-        self.marks: dict[str, list[int]] = {}
+        self.known: dict[str, tuple[int, ...]] = {}
+        self.marks: dict[str, tuple[int, ...]] = {}
 
-    def _encode(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _encode(self, texts: list[str]) -> list[tuple[int, ...]]:
+        return [tuple(e.ids) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _word(self, word: str) -> list[int]:
+    def _word(self, word: str) -> tuple[int, ...]:
         """A space and letters: one piece for the tokenizer's model, without the work around it."""
         mapped = "Ġ" + (word if word.isascii() else word.encode().decode("latin-1").translate(_BYTE_CHARACTERS))
-        return [t.id for t in self.tokenizer.model.tokenize(mapped)]
+        return tuple([t.id for t in self.tokenizer.model.tokenize(mapped)])
 
-    def _pieces(self, words: list[str]) -> list[list[int]]:
+    def _pieces(self, words: list[str]) -> list[tuple[int, ...]]:
         """The ids of each word with a space before it."""
         if len(self.known) > KNOWN_WORDS:
             self.known = {}
@@ -88,7 +88,7 @@ class BatchEncoder:
         known.update(zip(other, self._encode([" " + w for w in other])))
         return [known[w] for w in words]
 
-    def _index(self, texts: pa.Array) -> tuple[list[list[int]], np.ndarray, np.ndarray]:
+    def _index(self, texts: pa.Array) -> tuple[list[tuple[int, ...]], np.ndarray, np.ndarray]:
         """The ids of the distinct pieces, the piece at each place, and each text's first place."""
         lists = pc.split_pattern(texts, " ")
         coded = lists.flatten().dictionary_encode()
