@@ -69,9 +69,10 @@ def license_notices(docs: DataFrame, templates: list[tuple[str, str]] = NOTICES,
 
     Every line, and the text as a whole, is normalised to lower-case words and compared with the
     templates by the Dice coefficient over distinct word bigrams. Only templates whose size
-    allows the threshold are compared. Each distinct notice of a document is returned once with
-    its nearest template, ties going to the licence first by name. Null and empty texts have no
-    notices; repeated rows give their notices once. Templates of fewer than two words are
+    allows the threshold are compared. A passage counts for its nearest template, ties going to the
+    licence first by name. One row is returned per document and licence, with the passage that is
+    nearest to a template (of equal ones the shortest). Null and empty texts have no notices;
+    repeated rows give their notices once. Templates of fewer than two words are
     refused, for they have no bigrams.
     """
     split = [_template_words(text) for _, text in templates]
@@ -95,6 +96,8 @@ def license_notices(docs: DataFrame, templates: list[tuple[str, str]] = NOTICES,
     scored = passages.withColumn("bigrams", F.size("own")).join(F.broadcast(known), "bigrams").select(
         "doc_id", "notice", "license",
         (2 * F.size(F.array_intersect("own", "known")) / (F.size("own") + F.size("known"))).alias("similarity"))
-    best = scored.where(F.col("similarity") >= threshold).groupBy("doc_id", "notice").agg(
+    nearest = scored.where(F.col("similarity") >= threshold).groupBy("doc_id", "notice").agg(
         F.min(F.struct((-F.col("similarity")).alias("far"), "license")).alias("best"))
-    return best.select("doc_id", "best.license", (-F.col("best.far")).alias("similarity"), "notice")
+    best = nearest.groupBy("doc_id", "best.license").agg(
+        F.min(F.struct("best.far", F.length("notice").alias("length"), "notice")).alias("best"))
+    return best.select("doc_id", "license", (-F.col("best.far")).alias("similarity"), "best.notice")
