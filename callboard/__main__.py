@@ -8,10 +8,10 @@ callboard/__main__.py`` and the same arguments.
 
 or, from the raw CSV exports, ``--csv feed=path`` once per feed (call_log,
 dial_counts, contact_counts, agent_states, timecard_lines and optionally
-login_aliases, nickname_map). The report is written as a new snapshot under
-<out>/agent_scorecard_<start>_<end> (with --format csv, one CSV file under
-<out>/agent_scorecard_<start>_<end>_csv, which must not exist yet); the path
-is printed.
+login_aliases, nickname_map). The report is written to
+<out>/agent_scorecard_<start>_<end> (with --format csv, as CSV files to
+<out>/agent_scorecard_csv_<start>_<end>), in place of an earlier report of the
+same period; the path is printed.
 """
 
 from __future__ import annotations
@@ -44,10 +44,8 @@ def main(argv: list[str] | None = None) -> str:
         paths = dict(item.split("=", 1) for item in args.csv)
         feeds = jobs.csv_scorecard_feeds(spark, paths)
     card = S.agent_scorecard(feeds, period)
-    if args.format == "csv":
-        path = sinks.write_table(card.coalesce(1), sinks.export_path(args.out, period) + "_csv", "csv")
-    else:
-        path = sinks.export_report(card, args.out, period)
+    prefix = "agent_scorecard" if args.format == "parquet" else "agent_scorecard_csv"
+    path = sinks.export_report(card, args.out, period, prefix, args.format)
     print(path)
     return path
 

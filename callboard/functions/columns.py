@@ -7,6 +7,7 @@ expressions stay inside whole-stage code generation; none needs a UDF.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,13 +16,18 @@ from callboard.functions.params import ROUNDING_TIERS
 
 # A duration cell in the dialer's time-in-state export: hours, minutes and
 # seconds of ASCII digits, with no range check on any part.
-HMS_PATTERN = r"^[0-9]+:[0-9]+:[0-9]+$"
+HMS_PATTERN = r"^[0-9]+:[0-9]+:[0-9]+\z"
 
 
 def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def clock_time(moment: datetime) -> Column:
+    """A time without zone. It is built from text, so the machine's own zone has no part in it."""
+    return F.lit(f"{moment:%Y-%m-%d %H:%M:%S.%f}").cast("timestamp_ntz")
+
+
 def email_login(email: str | Column) -> Column:
     """Text before the first '@', or the whole text when there is none; case kept."""
     return F.substring_index(col(email), "@", 1)

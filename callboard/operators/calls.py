@@ -23,9 +23,7 @@ def in_period(ts: str | Column, period: Period) -> Column:
     scan as pushed filters.
     """
     t = C.col(ts)
-    start = F.lit(period.start_ts).cast("timestamp_ntz")
-    end = F.lit(period.end_exclusive).cast("timestamp_ntz")
-    return (t >= start) & (t < end)
+    return (t >= C.clock_time(period.start_ts)) & (t < C.clock_time(period.end_exclusive))
 
 
 def filter_period(df: DataFrame, period: Period, ts: str = "called_at") -> DataFrame:

@@ -1,9 +1,9 @@
 """Operators on the wide dialer exports (dial counts and contact counts).
 
-A measure is an integer count column other than the identity columns. The
+A measure is a numeric count column other than the identity columns. The
 dialer leaves a count blank when it is zero, so nulls add nothing; a column
 that is blank in every row therefore adds nothing either, which lets the row
-totals use every integer column without first profiling the table.
+totals use every numeric column without first profiling the table.
 """
 
 from __future__ import annotations
@@ -12,16 +12,16 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import NumericType
 
 from callboard.functions import columns as C
 from callboard.functions.params import IDENTITY_COLUMNS
 
 
 def candidate_measures(df: DataFrame, identity: tuple[str, ...] = IDENTITY_COLUMNS) -> list[str]:
-    """Integer columns other than the identity columns, in table order."""
+    """Numeric columns other than the identity columns, in table order."""
     return [f.name for f in df.schema.fields
-            if isinstance(f.dataType, IntegralType) and f.name not in identity]
+            if isinstance(f.dataType, NumericType) and f.name not in identity]
 
 
 def row_total(df: DataFrame, measures: list[str] | None = None) -> F.Column:

@@ -27,9 +27,11 @@ def filter_work_period(states: DataFrame, period: Period) -> DataFrame:
 
 
 def part_sums(states: DataFrame, keys: list[str | Column], states_used=CALLING_STATES,
-              strict: bool = True) -> DataFrame:
+              strict: bool = True, **more: Column) -> DataFrame:
     """Per group, the separate sums of hour, minute and second parts of each state.
 
+    ``more`` names further aggregates to take in the same pass.
+
     With ``strict`` a malformed duration fails the job; otherwise it adds
     nothing. A state with no values sums to 0.
     """
@@ -37,7 +39,7 @@ def part_sums(states: DataFrame, keys: list[str | Column], states_used=CALLING_S
     for st in states_used:
         for i, p in enumerate(_PARTS):
             aggs.append(F.coalesce(F.sum(C.hms_part(st, i, strict)), F.lit(0).cast("long")).alias(f"{st}_{p}"))
-    return states.groupBy(*keys).agg(*aggs)
+    return states.groupBy(*keys).agg(*aggs, *[c.alias(name) for name, c in more.items()])
 
 
 def with_state_hours(sums: DataFrame, states_used=CALLING_STATES) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from callboard.plans.jobs import feeds
 
 
-def resolve_chains(aliases: DataFrame, max_rounds: int = 64) -> DataFrame:
+def resolve_chains(aliases: DataFrame) -> DataFrame:
     """(alias, final, steps): follow alias -> canonical links to a login that is no alias.
 
     Pointer jumping: each round joins every walk with the walk that starts
@@ -21,7 +21,7 @@ def resolve_chains(aliases: DataFrame, max_rounds: int = 64) -> DataFrame:
     walk = links.select("alias", F.col("canonical").alias("at"), F.lit(1).cast("long").alias("steps"),
                         F.lit(False).alias("done"))
     n = links.count()
-    for _ in range(max_rounds):
+    while True:
         nxt = walk.select(F.col("alias").alias("_a"), F.col("at").alias("_at"), F.col("steps").alias("_s"),
                           F.col("done").alias("_d"))
         j = walk.join(nxt, walk["at"] == nxt["_a"], "left")
@@ -31,10 +31,8 @@ def resolve_chains(aliases: DataFrame, max_rounds: int = 64) -> DataFrame:
             F.when(F.col("_a").isNull(), F.col("at")).otherwise(F.col("_at")).alias("at"),
             F.when(F.col("_a").isNull(), F.col("steps")).otherwise(F.col("steps") + F.col("_s")).alias("steps"),
             F.col("_a").isNull().alias("done")).checkpoint()
-        if walk.where(~F.col("done")).isEmpty():
-            break
-        # Longer than the number of links means the walk has gone round a cycle.
-        if walk.where(~F.col("done") & (F.col("steps") > n)).count() == walk.where(~F.col("done")).count():
+        # A walk longer than the number of links has gone round a cycle.
+        if not walk.agg(F.count_if(~F.col("done") & (F.col("steps") <= n))).first()[0]:
             break
     finished = F.col("done") & (F.col("steps") <= n)
     return walk.select("alias", F.when(finished, F.col("at")).alias("final"),

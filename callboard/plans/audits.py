@@ -139,16 +139,13 @@ def caller_spellings(call_log: DataFrame) -> DataFrame:
 
 def contact_dial_consistency(contact_counts: DataFrame, dial_counts: DataFrame) -> DataFrame:
     cols = list(CONTACT_COLUMNS)
-    c = contact_counts.where(F.col("email").isNotNull()).select("email", *cols).withColumn("_side", F.lit("c"))
-    d = dial_counts.where(F.col("email").isNotNull()).select("email", *cols).withColumn("_side", F.lit("d"))
-    both = c.unionByName(d)
-    sides = both.groupBy("email").agg(F.max(F.col("_side") == "c").alias("_has_c"),
-                                       F.max(F.col("_side") == "d").alias("_has_d"))
+    c = contact_counts.where(F.col("email").isNotNull()).select("email", *cols, F.lit(True).alias("_c"))
+    d = dial_counts.where(F.col("email").isNotNull()).select("email", *cols, F.lit(False).alias("_c"))
     # Distinct count tuples over both sides, nulls equal to nulls: more than
     # one means some contact row and some dial row of the email differ.
-    tuples = both.dropDuplicates(["email", *cols]).groupBy("email").agg(F.count(F.lit(1)).alias("_n"))
-    g = sides.join(tuples, "email")
-    g = g.where("_has_c")
+    tuples = c.unionByName(d).groupBy("email", *cols).agg(F.bool_or("_c").alias("_c"), F.bool_or(~F.col("_c")).alias("_d"))
+    g = tuples.groupBy("email").agg(F.count(F.lit(1)).alias("_n"), F.bool_or("_c").alias("_has_c"),
+                                    F.bool_or("_d").alias("_has_d")).where("_has_c")
     status = F.when(~F.col("_has_d"), F.lit("no_dial_row")).when(F.col("_n") > 1, F.lit("differs"))
     return g.select("email", status.alias("status")).where(F.col("status").isNotNull())
 
@@ -167,10 +164,13 @@ def agent_group_summary(dial_counts: DataFrame, contact_counts: DataFrame) -> Da
 
 
 def disposition_totals(dial_counts: DataFrame) -> DataFrame:
-    long = dialer.long_counts(dial_counts, [])
-    return long.groupBy("disposition").agg(
-        F.sum("calls").cast("long").alias("calls"),
-        F.count(F.when(F.col("calls") != 0, 1)).alias("agent_rows"))
+    """Summed as wide columns first, so only one row is turned into one per disposition."""
+    measures = dialer.candidate_measures(dial_counts)
+    value = {m: F.col(f"`{m}`") for m in measures}
+    sums = dial_counts.agg(F.array(*[
+        F.struct(F.lit(m).alias("disposition"), F.sum(v).cast("long").alias("calls"),
+                 F.count_if(v != 0).alias("agent_rows")) for m, v in value.items()]).alias("totals"))
+    return sums.select(F.inline("totals")).where(F.col("calls").isNotNull())
 
 
 def dial_counts_long(dial_counts: DataFrame) -> DataFrame:
@@ -191,14 +191,10 @@ def state_time_by_email(agent_states: DataFrame) -> DataFrame:
 def agent_state_hours(agent_states: DataFrame) -> DataFrame:
     from callboard.functions.params import STATE_COLUMNS
     rows = agent_states.where(F.col("email").isNotNull())
-    sums = states.part_sums(rows, ["email"], states_used=STATE_COLUMNS, strict=False)
-    bad = None
-    for st in STATE_COLUMNS:
-        one = F.when(F.col(st).isNotNull() & ~C.hms_valid(st), 1).otherwise(0)
-        bad = one if bad is None else bad + one
-    bad_counts = rows.groupBy("email").agg(F.sum(bad).cast("long").alias("bad_values"))
-    hours = sums.select("email", *[C.state_hours(f"{st}_h", f"{st}_m", f"{st}_s").alias(st) for st in STATE_COLUMNS])
-    return hours.join(bad_counts, "email").select("email", *STATE_COLUMNS, "bad_values")
+    bad = sum((F.coalesce(~C.hms_valid(st), F.lit(False)).cast("long") for st in STATE_COLUMNS), F.lit(0).cast("long"))
+    sums = states.part_sums(rows, ["email"], states_used=STATE_COLUMNS, strict=False, bad_values=F.sum(bad))
+    return sums.select("email", *[C.state_hours(f"{st}_h", f"{st}_m", f"{st}_s").alias(st) for st in STATE_COLUMNS],
+                       "bad_values")
 
 
 def scorecard_totals(card: DataFrame) -> DataFrame:
@@ -284,7 +280,7 @@ def agent_state_hours_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scorecard_totals_job(spark: SparkSession, folder: str, period: Period = REPORT_PERIOD) -> DataFrame:
-    return scorecard_totals(S.agent_scorecard(scorecard_feeds(spark, folder), period))
+    return scorecard_totals(S.agent_scorecard(scorecard_feeds(spark, folder), period, ordered=False))
 
 
 def bad_state_durations_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

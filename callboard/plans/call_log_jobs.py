@@ -25,9 +25,7 @@ VERSION_ORDER = ("logged_at", "called_at", "caller", "bonus", "campaign", "deale
 
 def null_missing_tokens(df: DataFrame, cols=TEXT_COLUMNS, tokens=MISSING_TOKENS) -> DataFrame:
     """Cells equal in full to a missing-value token become null; other text is unchanged."""
-    toks = F.array(*[F.lit(t) for t in tokens])
-    return df.withColumns({c: F.when(F.array_contains(toks, F.col(c)), F.lit(None).cast("string"))
-                           .otherwise(F.col(c)) for c in cols})
+    return df.withColumns({c: F.when(~F.col(c).isin(list(tokens)), F.col(c)) for c in cols})
 
 
 def completed_sets(call_log: DataFrame) -> DataFrame:
@@ -39,7 +37,7 @@ def calls_in_period(call_log: DataFrame, period: Period) -> DataFrame:
 
 
 # A bonus amount: optional '-', optional '$', digits, optional '.' and two digits.
-BONUS_PATTERN = r"^-?\$?[0-9]+(\.[0-9]{2})?$"
+BONUS_PATTERN = r"^-?\$?[0-9]+(\.[0-9]{2})?\z"
 
 
 def reject_reason(span: Period) -> Column:
@@ -54,8 +52,13 @@ def reject_reason(span: Period) -> Column:
             .when(~F.col("bonus").rlike(BONUS_PATTERN), "bad_bonus"))
 
 
+def with_notes_digest(call_log: DataFrame) -> DataFrame:
+    """The notes replaced by their SHA-256: rows can still be told apart without moving the long text."""
+    return call_log.select(*CALL_LOG_COLUMNS).withColumn("notes", F.sha2("notes", 256))
+
+
 def duplicates(call_log: DataFrame) -> DataFrame:
-    g = call_log.groupBy(*CALL_LOG_COLUMNS).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+    g = with_notes_digest(call_log).groupBy(*CALL_LOG_COLUMNS).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
     return g.select("lead_id", "called_at", "caller", "bonus", "logged_at", "copies")
 
 
@@ -63,14 +66,15 @@ def latest_versions(call_log: DataFrame, with_count: bool = True) -> DataFrame:
     """One row per lead_id: the version with the greatest (logged_at, called_at, caller, ...).
 
     ``max`` over a struct compares field by field with nulls lowest; strings
-    compare in code-point order. It is an ordinary aggregate, combined
-    map-side, so no lead's versions are ever gathered in one place.
+    compare in code-point order. Few leads have more than one version, so
+    combining before the shuffle would only add a sort; rows are shuffled by
+    lead first and sorted once.
     """
     order = F.struct(*VERSION_ORDER)
     aggs = [F.max(order).alias("_v")]
     if with_count:
         aggs.append(F.count(F.lit(1)).alias("versions"))
-    g = call_log.groupBy("lead_id").agg(*aggs)
+    g = call_log.select("lead_id", *VERSION_ORDER).repartition("lead_id").groupBy("lead_id").agg(*aggs)
     cols = [F.col("lead_id")] + [F.col(f"_v.{c}").alias(c) for c in ("called_at", "caller", "bonus", "campaign",
                                                                       "dealer", "logged_at")]
     if with_count:
@@ -93,7 +97,7 @@ def late_logged(call_log: DataFrame, hours: float = 24.0) -> DataFrame:
 
 def late_sets(call_log: DataFrame, aliases: DataFrame, period: Period) -> DataFrame:
     rows = calls.period_set_rows(call_log.select("called_at", "caller", "bonus", "logged_at"), period)
-    rows = rows.withColumn("_late", F.col("logged_at") >= F.lit(period.end_exclusive).cast("timestamp_ntz"))
+    rows = rows.withColumn("_late", F.col("logged_at") >= C.clock_time(period.end_exclusive))
     per_key = rows.groupBy(C.caller_key("caller").alias("key")).agg(
         F.count(F.lit(1)).alias("a"), F.count(F.when(F.col("_late"), 1)).alias("l"))
     g = calls.map_aliases(per_key, aliases).groupBy("login").agg(
@@ -109,7 +113,7 @@ def repeat_leads(call_log: DataFrame) -> DataFrame:
     so the call log is shuffled a single time. A lead's rows are few, so no
     partition grows with a busy caller.
     """
-    distinct_rows = call_log.select(*CALL_LOG_COLUMNS).repartition("lead_id").distinct()
+    distinct_rows = with_notes_digest(call_log).repartition("lead_id").distinct()
     g = distinct_rows.groupBy("lead_id").agg(
         F.count(F.lit(1)).alias("calls"), F.min("called_at").alias("first_called_at"),
         F.max("called_at").alias("last_called_at"), F.countDistinct(C.caller_key("caller")).alias("callers"))
@@ -188,7 +192,7 @@ def export_scorecard_job(spark: SparkSession, folder: str, period: Period = REPO
                          out: str | None = None) -> DataFrame:
     """Publish the period scorecard under <out>/agent_scorecard_<start>_<end> and read it back."""
     from callboard.plans.jobs import scorecard_feeds
-    card = S.agent_scorecard(scorecard_feeds(spark, folder), period)
+    card = S.agent_scorecard(scorecard_feeds(spark, folder), period, ordered=False)
     path = sinks.export_report(card, out or sinks.work_path(spark, "exports"), period)
     return spark.read.parquet(path)
 

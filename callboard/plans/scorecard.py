@@ -108,7 +108,8 @@ def agent_paid_hours(timecard_lines: DataFrame, nicknames: DataFrame) -> DataFra
     return timecard.blocks(timecard_lines, nicknames).select("display_name", "paid_hours")
 
 
-def combine_with_payroll(productivity: DataFrame, paid: DataFrame, percent_text: bool = False) -> DataFrame:
+def combine_with_payroll(productivity: DataFrame, paid: DataFrame, percent_text: bool = False,
+                         ordered: bool = True) -> DataFrame:
     """Full outer join on display name, utilization, final rounding and order by sets."""
     j = productivity.join(paid, "display_name", "full")
     util = F.try_divide(F.col("calling_hours"), F.col("paid_hours")) * F.lit(100.0)
@@ -117,7 +118,7 @@ def combine_with_payroll(productivity: DataFrame, paid: DataFrame, percent_text:
         "display_name", "dials", "contacts", "sets", "sets_per_dial_pct", "sets_per_contact",
         "calling_hours", "whole_hours", "calling_hours_rounded",
         C.round2("sets_per_hour").alias("sets_per_hour"), "paid_hours", util_col)
-    return out.orderBy(F.desc_nulls_last("sets"), F.asc_nulls_last("display_name"))
+    return out.orderBy(F.desc_nulls_last("sets"), F.asc_nulls_last("display_name")) if ordered else out
 
 
 def productivity_rows(f: Feeds, period: Period = REPORT_PERIOD, merge_aliases: bool = False,
@@ -132,16 +133,20 @@ def productivity_rows(f: Feeds, period: Period = REPORT_PERIOD, merge_aliases: b
 
 def agent_scorecard(f: Feeds, period: Period = REPORT_PERIOD, merge_aliases: bool = False,
                     percent_text: bool = False, period_hours: bool = False,
-                    sets: DataFrame | None = None) -> DataFrame:
+                    sets: DataFrame | None = None, paid: DataFrame | None = None,
+                    ordered: bool = True) -> DataFrame:
     """The full report for a period.
 
     ``period_hours`` takes calling hours from the period's state rows only, so
     hours and sets cover the same days; by default the whole export counts.
     ``sets`` supplies (login, sets) counted elsewhere, such as by a stream,
-    in place of counting the call log.
+    in place of counting the call log, and ``paid`` supplies (display_name,
+    paid_hours) in place of reading the timecard. Without ``ordered`` the rows
+    come in no order, which saves a sort where none is needed.
     """
     hours = None
     if period_hours:
         hours = agent_calling_hours(states.filter_work_period(f.agent_states, period))
     prod = productivity_rows(f, period, merge_aliases, hours, sets)
-    return combine_with_payroll(prod, agent_paid_hours(f.timecard_lines, f.nickname_map), percent_text)
+    paid = agent_paid_hours(f.timecard_lines, f.nickname_map) if paid is None else paid
+    return combine_with_payroll(prod, paid, percent_text, ordered)

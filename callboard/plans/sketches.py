@@ -23,7 +23,7 @@ def distinct_callers_by_day(call_log: DataFrame, rsd: float = 0.01) -> DataFrame
         F.approx_count_distinct(C.caller_key("caller"), rsd).cast("double").alias("approx_callers"))
 
 
-def hours_quantiles(hours: DataFrame, probs=(0.5, 0.9, 0.99), accuracy: int = 1_000_000) -> DataFrame:
+def hours_quantiles(hours: DataFrame, probs=(0.5, 0.9, 0.99), accuracy: int = 10_000) -> DataFrame:
     """Quantiles of calling hours from a mergeable quantile summary, with no global sort.
 
     The rank error is at most 1/accuracy of the row count.

@@ -55,15 +55,29 @@ def export_path(out_dir: str, period: Period, prefix: str = "agent_scorecard") -
     return f"{out_dir.rstrip('/')}/{prefix}_{period.label}"
 
 
-def export_report(df: DataFrame, out_dir: str, period: Period, prefix: str = "agent_scorecard") -> str:
-    """Publish the report under a folder named for the period.
+def export_report(df: DataFrame, out_dir: str, period: Period, prefix: str = "agent_scorecard",
+                  fmt: str = "parquet") -> str:
+    """Publish the report as the files of a folder named for the period, in place of earlier ones.
 
-    Each run adds a committed snapshot that replaces the earlier output of the
-    same period for readers (see ``VersionedTable``); earlier snapshots are
-    kept rather than deleted. Returns the folder of the new snapshot.
+    The new files are written whole before anything changes. Then the earlier
+    files move to the folder's ``_earlier`` part, which readers skip, and the
+    new ones take their place; nothing is deleted. Returns the folder.
     """
-    table = VersionedTable(df.sparkSession, export_path(out_dir, period, prefix))
-    return table.path_of(table.commit(df))
+    path = export_path(out_dir, period, prefix)
+    run = uuid.uuid4().hex
+    write_table(df, f"{path}/_new/{run}", fmt)
+    fs, folder, jvm = _hadoop_fs(df.sparkSession, path)
+
+    def move_files(source, target) -> None:
+        fs.mkdirs(target)
+        for status in fs.listStatus(source):
+            name = status.getPath().getName()
+            if name[0] not in "_.":
+                fs.rename(status.getPath(), jvm.org.apache.hadoop.fs.Path(target, name))
+
+    move_files(folder, jvm.org.apache.hadoop.fs.Path(f"{path}/_earlier/{run}"))
+    move_files(jvm.org.apache.hadoop.fs.Path(f"{path}/_new/{run}"), folder)
+    return path
 
 
 def _hadoop_fs(spark: SparkSession, path: str):

@@ -28,7 +28,7 @@ from pyspark.sql.types import DateType, LongType, StringType, StructField, Struc
 
 from callboard.functions import columns as C
 from callboard.functions.params import CALLING_STATES, REPORT_PERIOD, Period
-from callboard.operators import calls, states
+from callboard.operators import calls, states, timecard
 from callboard.plans import scorecard as S
 from callboard.plans.call_log_jobs import CALL_LOG_COLUMNS
 from callboard.sources import sinks
@@ -67,9 +67,10 @@ def _merge_by_key(table: sinks.VersionedTable, keys: list[str], schema: StructTy
         spark = batch.sparkSession
         latest = table.latest()
         current = table.read() if latest is not None else spark.createDataFrame([], schema)
-        updates = batch.select(*schema.fieldNames())
+        updates = batch.select(*schema.fieldNames()).persist()  # read twice below
         kept = current.join(updates.select(*keys), [current[k].eqNullSafe(updates[k]) for k in keys], "left_anti")
         table.commit(kept.unionByName(updates))
+        updates.unpersist()
     return merge
 
 
@@ -133,7 +134,7 @@ def _new_distinct_rows(log: sinks.BatchLog, schema: StructType) -> Callable:
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
         fresh = (batch.select(*cols).distinct().withColumn("_h", F.xxhash64(*cols))
-                 .withColumn("log_day", F.to_date("logged_at")))
+                 .withColumn("log_day", F.to_date("logged_at")).persist())
         # Equal rows share their log day, so only the days of this batch are read
         # back from the log (the folders of other days are skipped); the list
         # holds one date per day the batch touches.
@@ -145,6 +146,7 @@ def _new_distinct_rows(log: sinks.BatchLog, schema: StructType) -> Callable:
         # Equal rows have equal hashes: join on the hash, then compare every column.
         cond = [fresh["_h"] == seen["_h"]] + [fresh[c].eqNullSafe(seen[c]) for c in cols]
         log.write(fresh.join(seen, cond, "left_anti"), batch_id)
+        fresh.unpersist()
     return ingest
 
 
@@ -198,6 +200,7 @@ class StreamingScorecard:
         self.logs = {n: sinks.BatchLog(spark, f"{self.root}/landed/{n}") for n in AGENT_FEEDS}
         self.key_sets = sinks.VersionedTable(spark, f"{self.root}/key_sets")
         self.published = sinks.VersionedTable(spark, f"{self.root}/published")
+        self.pending = sinks.VersionedTable(spark, f"{self.root}/pending_blocks")
         # The feeds' streams run side by side; one publication at a time.
         self._lock = threading.Lock()
 
@@ -208,10 +211,18 @@ class StreamingScorecard:
         sets = calls.map_aliases(per_key, self.aliases).select("login", "sets")
         no_calls = self.spark.createDataFrame([], self.schemas["call_log"])
         feeds = S.Feeds(call_log=no_calls, login_aliases=self.aliases, nickname_map=self.nicknames, **landed)
-        return S.agent_scorecard(feeds, self.period, sets=sets)
+        # Files may be cut inside a block, whose other lines are still to come.
+        whole = timecard.blocks(feeds.timecard_lines, self.nicknames, check_totals=False).where("totals_lines = 1")
+        return S.agent_scorecard(feeds, self.period, sets=sets, paid=whole.select("display_name", "paid_hours"), ordered=False)
+
+    def pending_blocks(self) -> DataFrame:
+        """Timecard blocks without exactly one totals line so far; the scorecard leaves them out."""
+        lines = self.logs["timecard_lines"].read(self.schemas["timecard_lines"])
+        return timecard.blocks(lines, self.nicknames, check_totals=False).where("totals_lines <> 1")
 
     def publish(self) -> int:
         with self._lock:
+            self.pending.commit(self.pending_blocks())
             return self.published.commit(self.scorecard())
 
     def start(self, streams: dict[str, DataFrame], once: bool = True) -> list:

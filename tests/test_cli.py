@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import pytest
 from compare import assert_same_rows, rows_of_spark
-from pyspark.errors import AnalysisException
 
 from callboard.__main__ import main
 from callboard.plans import jobs
@@ -16,11 +14,10 @@ def test_publishes_the_scorecard(spark, tiny, tmp_path):
     assert_same_rows(rows_of_spark(spark.read.parquet(path)), rows_of_spark(jobs.agent_scorecard(spark, tiny)))
 
 
-def test_csv_format_refuses_to_overwrite(spark, tiny, tmp_path):
+def test_second_report_takes_the_place_of_the_first(spark, tiny, tmp_path):
     args = ["--feeds", tiny, "--start", "2024-03-11", "--end", "2024-03-24", "--out", str(tmp_path),
             "--format", "csv"]
-    path = main(args)
-    back = spark.read.option("header", True).csv(path)
-    assert back.count() == jobs.agent_scorecard(spark, tiny).count()
-    with pytest.raises(AnalysisException, match="(?i)already exists"):
-        main(args)
+    want = jobs.agent_scorecard(spark, tiny)
+    assert main(args) == main(args)
+    back = spark.read.option("header", True).csv(main(args))
+    assert back.count() == want.count() and back.columns == want.columns

@@ -83,3 +83,11 @@ def test_period_bounds():
     for bad in ("2024-3-11", "2024-02-30", "11/03/2024", ""):
         with pytest.raises(ValueError):
             parse_period_date(bad)
+
+
+def test_whole_text_must_be_a_duration_or_amount(spark):
+    from callboard.plans.call_log_jobs import BONUS_PATTERN
+
+    df = spark.createDataFrame([("7:00:00", "$5.00"), ("7:00:00\n", "$5.00\n")], "d string, b string")
+    rows = df.select(C.hms_valid("d"), F.col("b").rlike(BONUS_PATTERN)).collect()
+    assert [tuple(r) for r in rows] == [(True, True), (False, False)]

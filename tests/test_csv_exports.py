@@ -76,7 +76,7 @@ def test_timecard_line_numbers_follow_file_order(spark, tmp_path):
         spark.conf.set("spark.sql.files.maxPartitionBytes", session_conf)
     by_file: dict[str, list] = {}
     for r in lines:
-        by_file.setdefault(r["source_file"], []).append((r["line_no"], r["c0"], r["c1"]))
+        by_file.setdefault(os.path.basename(r["source_file"]), []).append((r["line_no"], r["c0"], r["c1"]))
     assert sorted(by_file) == ["a.csv", "b.csv"]
     for f, rows in by_file.items():
         rows.sort()
@@ -120,10 +120,39 @@ def test_timecard_round_trip(spark, small, tmp_path):
     want = spark.read.parquet(os.path.join(small, "timecard_lines.parquet"))
     # The table keeps each file's byte-order mark in its first cell; in a file
     # it is the encoding mark, which the reader drops.
+    back = back.withColumn("source_file", F.substring_index("source_file", "/", -1))
     want = want.withColumn("c0", F.regexp_replace("c0", "^\ufeff", ""))
     assert_same_rows(rows_of_spark(back), rows_of_spark(want.select(*back.columns)))
 
 
+def test_call_log_round_trip_with_quotes_and_line_breaks(spark, small, tmp_path):
+    path = _write_feeds_as_csv(small, tmp_path)["call_log"]
+    back = X.read_export(spark, path, multi_line=True)
+    want = spark.read.parquet(os.path.join(small, "call_log.parquet"))
+    assert back.count() == want.count()
+    keys = ["lead_id", "called_at", "caller", "bonus", "logged_at"]
+    want = want.withColumns({c: X.null_missing(F.col(c)) for c in ("caller", "bonus")})
+    assert_same_rows(rows_of_spark(back.select(keys)), rows_of_spark(want.select(keys)))
+
+
+def test_quotes_times_and_fractions(spark, tmp_path):
+    # Made-up rows: doubled quotes with a comma, a US time, a fractional count.
+    (tmp_path / "a.csv").write_text('Notes,Date/Time,Busy / CALLS count\n"said ""hi, there"" ok",3/14/2024 9:05,2.5\n,,1\n')
+    rows = X.read_export(spark, str(tmp_path / "a.csv"), time_format="M/d/yyyy H:mm").collect()
+    assert [(r["notes"], str(r["called_at"]), r["busy_calls"]) for r in rows] == [
+        ('said "hi, there" ok', "2024-03-14 09:05:00", 2.5), (None, "None", 1.0)]
+    with pytest.raises(Exception, match="unreadable time"):
+        X.read_export(spark, str(tmp_path / "a.csv")).collect()
+
+
+def test_timecards_of_one_name_stay_apart(spark, tmp_path):
+    for week in ("m1", "m2"):
+        (tmp_path / week).mkdir()
+        (tmp_path / week / "timecard.csv").write_text("ID: 1,,,,,\n")
+    lines = X.read_timecard(spark, [str(tmp_path / w) for w in ("m1", "m2")]).collect()
+    assert len({r["source_file"] for r in lines}) == 2 and {r["line_no"] for r in lines} == {1}
+
+
 def test_missing_csv_feed_is_named(spark):
     with pytest.raises(FileNotFoundError, match="agent_states"):
         jobs.agent_scorecard_from_csv(spark, {"call_log": "x", "dial_counts": "y", "contact_counts": "z",

@@ -10,8 +10,13 @@ import random
 import time
 from collections import Counter
 
+from compare import assert_same_rows, rows_of_spark
+from pyspark.sql import functions as F
+
 from callboard.functions.params import Period
+from callboard.plans import jobs
 from callboard.sources import sinks
+from callboard.sources.feeds import SCORECARD_FEEDS, load_feeds
 from callboard.streaming import jobs as ST
 
 SCHEMA = ("lead_id long, called_at timestamp_ntz, caller string, bonus string, campaign string, "
@@ -107,3 +112,27 @@ def test_watermark_drops_rows_after_their_hour_closed(spark):
     assert got[(10, "ann")] == 2
     assert got[(14, "ann")] == 3
     assert (20, "ann") not in got
+
+
+def test_scorecard_survives_a_timecard_cut_inside_a_block(spark, tiny, tmp_path):
+    found = load_feeds(spark, tiny, SCORECARD_FEEDS, optional=("login_aliases", "nickname_map"))
+    schemas = {n: found[n].schema for n in SCORECARD_FEEDS}
+    cut = F.col("line_no") <= 10  # inside the second block of each file
+
+    def deliver(first: bool) -> None:
+        for n in SCORECARD_FEEDS:
+            part = cut if n == "timecard_lines" else F.pmod(F.xxhash64(*found[n].columns[:1]), F.lit(2)) == 0
+            found[n].where(part if first else ~part).coalesce(1).write.mode("append").parquet(str(tmp_path / "in" / n))
+
+    def catch_up() -> ST.StreamingScorecard:
+        card = ST.StreamingScorecard(spark, str(tmp_path / "state"), found["login_aliases"], found["nickname_map"], schemas)
+        ST._wait(card.start({n: ST.folder_stream(spark, str(tmp_path / "in" / n), schemas[n]) for n in SCORECARD_FEEDS}))
+        return card
+
+    deliver(True)
+    assert catch_up().pending.read().count() > 0
+    deliver(False)
+    card = catch_up()
+    card.publish()
+    assert card.pending.read().count() == 0
+    assert_same_rows(rows_of_spark(card.published.read()), rows_of_spark(jobs.agent_scorecard(spark, tiny)))
