@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +36,10 @@ NOTICES = [
 ]
 
 
+# Words so frequent in any text that they tell nothing about it.
+COMMON = frozenset("a all be by can except found in into is may not of that the this to use you".split())
+
+
 def _template_words(text: str) -> list[str]:
     return re.findall(r"[a-z0-9]+", text.lower())
 
@@ -43,14 +49,13 @@ def _required_words(templates: list[list[str]], threshold: float) -> list[str]:
 
     A match shares at least ``threshold / (2 - threshold)`` of a template's bigrams. So if the
     bigrams without any chosen word are fewer than that, a match must contain a chosen word.
-    Words of many letters and many templates are chosen first; both make few and rare words.
+    Long words are chosen first and common ones last, so that few other texts have any.
     """
-    uses = {w: sum(w in t for t in templates) for t in templates for w in t}
     chosen: set[str] = set()
     for words in templates:
         bigrams = set(zip(words, words[1:]))
         least = threshold / (2 - threshold) * len(bigrams)
-        for word in sorted(set(words), key=lambda w: (-len(w) * uses[w], w)):
+        for word in sorted(set(words), key=lambda w: (w in COMMON or w.isdigit(), -len(w), w)):
             if sum(not chosen & {*b} for b in bigrams) < least:
                 break
             chosen.add(word)
@@ -82,10 +87,9 @@ def license_notices(docs: DataFrame, templates: list[tuple[str, str]] = NOTICES,
     known = spark.createDataFrame([(name, w) for (name, _), w in zip(templates, split)], "license string, words array<string>")
     known = known.select("license", _bigrams(F.col("words")).alias("known"))
 
-    lower = F.lower("text")
-    likely = F.lit(False)
-    for word in _required_words(split, threshold):
-        likely = likely | lower.contains(word)
+    required = _required_words(split, threshold)
+    # A one-element array, so that the text is lower-cased once and not once per word.
+    likely = F.exists(F.array(F.lower("text")), lambda text: reduce(or_, [text.contains(w) for w in required]))
     ratio = threshold / (2 - threshold)
     passages = id_and_text(docs, id_col, text_col).where(likely).select(
         "doc_id", F.explode(F.array_distinct(F.concat(F.split("text", "\n"), F.array("text")))).alias("notice"))
