@@ -168,9 +168,9 @@ def login_productivity(f: S.Feeds, period: Period = REPORT_PERIOD) -> DataFrame:
     """
     sets = (S.agent_sets(f.call_log, f.login_aliases, period, merge_aliases=True)
             .groupBy(F.lower("login").alias("login")).agg(F.sum("sets").cast("long").alias("sets")))
-    contacts = (S.contact_totals(f.contact_counts.dropDuplicates(["email"]))
+    contacts = (S.contact_totals(f.contact_counts).dropDuplicates(["email"])
                 .groupBy(F.lower("login").alias("login")).agg(F.sum("contacts").alias("contacts")))
-    dials = (S.dial_totals(f.dial_counts.dropDuplicates(["email"]))
+    dials = (S.dial_totals(f.dial_counts).dropDuplicates(["email"])
              .groupBy(F.lower("login").alias("login"))
              .agg(F.sum("dials").alias("dials"), F.min_by("first_name", "email").alias("first_name"),
                   F.min_by("last_name", "email").alias("last_name")))

@@ -99,25 +99,24 @@ class VersionedTable:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _listing(self) -> list[tuple[int, bool]]:
-        fs, hroot, jvm = _hadoop_fs(self.spark, self.root)
+    def _numbers(self) -> list[int]:
+        """Numbers of all snapshot folders, those of failed writes included, newest first."""
+        fs, hroot, _ = _hadoop_fs(self.spark, self.root)
         if not fs.exists(hroot):
             return []
-        out = []
-        for status in fs.listStatus(hroot):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith("v="):
-                marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-                out.append((int(name[2:]), bool(fs.exists(marker))))
-        return sorted(out)
+        names = [s.getPath().getName() for s in fs.listStatus(hroot) if s.isDirectory()]
+        return sorted((int(n[2:]) for n in names if n.startswith("v=")), reverse=True)
+
+    def _is_committed(self, version: int) -> bool:
+        fs, marker, _ = _hadoop_fs(self.spark, f"{self.path_of(version)}/_SUCCESS")
+        return bool(fs.exists(marker))
 
     def versions(self) -> list[int]:
         """Numbers of the committed snapshots, oldest first."""
-        return [v for v, committed in self._listing() if committed]
+        return [v for v in reversed(self._numbers()) if self._is_committed(v)]
 
     def latest(self) -> int | None:
-        v = self.versions()
-        return v[-1] if v else None
+        return next(filter(self._is_committed, self._numbers()), None)
 
     def path_of(self, version: int) -> str:
         return f"{self.root}/v={version:08d}"
@@ -131,8 +130,7 @@ class VersionedTable:
     def commit(self, df: DataFrame) -> int:
         """Write ``df`` as the next snapshot and return its number."""
         # Numbers of failed attempts are skipped, never reused or removed.
-        taken = [v for v, _ in self._listing()]
-        version = (max(taken) + 1) if taken else 1
+        version = max(self._numbers(), default=0) + 1
         path = self.path_of(version)
         df.write.mode("error").parquet(path)
         return version
@@ -157,29 +155,35 @@ class BatchLog:
         self.root = root.rstrip("/")
         self.partition_by = tuple(partition_by)
 
+    def _folder(self, batch_id: int) -> str:
+        return f"{self.root}/b={batch_id:012d}"
+
+    def _attempt(self, batch_id: int) -> str | None:
+        """The folder of the batch's committed attempt, if it has one."""
+        fs, folder, jvm = _hadoop_fs(self.spark, self._folder(batch_id))
+        if not fs.exists(folder):
+            return None
+        attempts = sorted((s.getPath() for s in fs.listStatus(folder)), key=lambda p: p.getName())
+        done = (p.toString() for p in attempts if fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")))
+        return next(done, None)
+
     def committed(self) -> dict[int, str]:
-        fs, hroot, jvm = _hadoop_fs(self.spark, self.root)
-        out: dict[int, str] = {}
+        """The folder of every committed batch."""
+        fs, hroot, _ = _hadoop_fs(self.spark, self.root)
         if not fs.exists(hroot):
-            return out
-        for b in fs.listStatus(hroot):
-            name = b.getPath().getName()
-            if not (b.isDirectory() and name.startswith("b=")):
-                continue
-            for a in sorted(fs.listStatus(b.getPath()), key=lambda s: s.getPath().getName()):
-                if fs.exists(jvm.org.apache.hadoop.fs.Path(a.getPath(), "_SUCCESS")):
-                    out[int(name[2:])] = a.getPath().toString()
-                    break
-        return out
+            return {}
+        names = [s.getPath().getName() for s in fs.listStatus(hroot) if s.isDirectory()]
+        found = {b: self._attempt(b) for b in (int(n[2:]) for n in names if n.startswith("b="))}
+        return {b: path for b, path in found.items() if path}
 
     def write(self, df: DataFrame, batch_id: int) -> bool:
         """Write the batch unless it already committed; True when written."""
-        if batch_id in self.committed():
+        if self._attempt(batch_id):
             return False
         writer = df.write.mode("error")
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
-        writer.parquet(f"{self.root}/b={batch_id:012d}/a={uuid.uuid4().hex}")
+        writer.parquet(f"{self._folder(batch_id)}/a={uuid.uuid4().hex}")
         return True
 
     def read(self, schema) -> DataFrame:

@@ -82,23 +82,30 @@ def _run(query_builder, trigger_once: bool, checkpoint: str, batch_fn, mode: str
 
 # Daily sets per agent.
 
-SETS_SCHEMA = StructType([StructField("call_date", DateType()), StructField("login", StringType()),
-                          StructField("sets", LongType())])
+DAY_KEY_SETS_SCHEMA = StructType([StructField("call_date", DateType()), StructField("key", StringType()),
+                                  StructField("sets", LongType())])
 
 
-def agent_sets_stream(stream: DataFrame, aliases: DataFrame, period: Period) -> DataFrame:
-    """Running set counts per call day and mapped login over a call-log stream."""
+def agent_sets_stream(stream: DataFrame, period: Period) -> DataFrame:
+    """Running set counts per call day and lower-cased caller key over a call-log stream."""
     rows = calls.period_set_rows(stream.select("called_at", "caller", "bonus"), period)
-    rows = rows.withColumn("call_date", F.to_date("called_at")).withColumn("key", C.caller_key("caller"))
-    mapped = calls.map_aliases(rows, aliases)
-    return mapped.groupBy("call_date", "login").agg(F.count(F.lit(1)).alias("sets"))
+    return calls.count_by_key(rows.withColumn("call_date", F.to_date("called_at")), ("call_date",))
 
 
-def run_agent_sets(spark: SparkSession, stream: DataFrame, aliases: DataFrame, root: str,
-                   period: Period = REPORT_PERIOD, once: bool = True):
+def sets_by_login(per_key: DataFrame, aliases: DataFrame, by: tuple[str, ...]) -> DataFrame:
+    """Set counts per caller key, added up per current login.
+
+    Aliases are looked up for the counts, not for the calls, so a busy caller
+    costs the join one row, and a later change of the aliases takes effect.
+    """
+    return calls.map_aliases(per_key, aliases).groupBy(*by, "login").agg(F.sum("sets").alias("sets"))
+
+
+def run_agent_sets(spark: SparkSession, stream: DataFrame, root: str, period: Period = REPORT_PERIOD, once: bool = True):
+    """Start the stream; its table holds sets per call day and caller key, for ``sets_by_login``."""
     table = sinks.VersionedTable(spark, f"{root}/table")
-    q = _run(agent_sets_stream(stream, aliases, period), once, f"{root}/checkpoint",
-             _merge_by_key(table, ["call_date", "login"], SETS_SCHEMA), "update")
+    q = _run(agent_sets_stream(stream, period), once, f"{root}/checkpoint",
+             _merge_by_key(table, ["call_date", "key"], DAY_KEY_SETS_SCHEMA), "update")
     return q, table
 
 
@@ -247,10 +254,10 @@ def streaming_agent_sets_job(spark: SparkSession, folder: str, period: Period =
                              root: str | None = None) -> DataFrame:
     found = load_feeds(spark, folder, ["call_log"], optional=LOOKUPS)
     root = root or sinks.fresh_run_path(spark, "streaming_agent_sets")
-    q, table = run_agent_sets(spark, feed_stream(spark, folder, "call_log", found["call_log"].schema),
-                              lookup_or_empty(spark, found, "login_aliases"), root, period)
+    q, table = run_agent_sets(spark, feed_stream(spark, folder, "call_log", found["call_log"].schema), root, period)
     _wait([q])
-    return table.read() if table.latest() is not None else spark.createDataFrame([], SETS_SCHEMA)
+    per_key = table.read() if table.latest() is not None else spark.createDataFrame([], DAY_KEY_SETS_SCHEMA)
+    return sets_by_login(per_key, lookup_or_empty(spark, found, "login_aliases"), ("call_date",))
 
 
 def streaming_state_hours_job(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -283,8 +290,8 @@ def streaming_scorecard_job(spark: SparkSession, folder: str, period: Period = R
     return card.published.read().orderBy(F.desc_nulls_last("sets"), F.asc_nulls_last("display_name"))
 
 
-def late_sets_watermark_stream(stream: DataFrame, aliases: DataFrame, lateness: str = "2 hours") -> DataFrame:
-    """Sets per agent and call hour; an hour closes once the watermark passes it plus ``lateness``.
+def late_sets_watermark_stream(stream: DataFrame, lateness: str = "2 hours") -> DataFrame:
+    """Sets per caller key and call hour; an hour closes once the watermark passes it plus ``lateness``.
 
     A row is dropped when an earlier micro-batch already moved the watermark
     past its hour's end: Spark checks late rows against the watermark of the
@@ -292,12 +299,11 @@ def late_sets_watermark_stream(stream: DataFrame, aliases: DataFrame, lateness:
     """
     rows = calls.filter_sets(stream.select("called_at", "caller", "bonus")).where(F.col("caller").isNotNull())
     rows = rows.withColumn("key", C.caller_key("caller")).withColumn("_t", F.col("called_at").cast("timestamp"))
-    mapped = calls.map_aliases(rows, aliases)
-    return (mapped.withWatermark("_t", lateness)
-            .groupBy(F.window("_t", "1 hour").alias("hour"), "login")
+    return (rows.withWatermark("_t", lateness)
+            .groupBy(F.window("_t", "1 hour").alias("hour"), "key")
             .agg(F.count(F.lit(1)).alias("sets"))
             .select(F.col("hour.start").cast("timestamp_ntz").alias("hour_start"),
-                    F.col("hour.end").cast("timestamp_ntz").alias("hour_end"), "login", "sets"))
+                    F.col("hour.end").cast("timestamp_ntz").alias("hour_end"), "key", "sets"))
 
 
 def streaming_late_sets_watermark_job(spark: SparkSession, folder: str, lateness: str = "2 hours",
@@ -306,8 +312,9 @@ def streaming_late_sets_watermark_job(spark: SparkSession, folder: str, lateness
     root = root or sinks.fresh_run_path(spark, "streaming_late_sets_watermark")
     log = sinks.BatchLog(spark, f"{root}/table")
     stream = feed_stream(spark, folder, "call_log", found["call_log"].schema)
-    agg = late_sets_watermark_stream(stream, lookup_or_empty(spark, found, "login_aliases"), lateness)
+    agg = late_sets_watermark_stream(stream, lateness)
     q = _run(agg, True, f"{root}/checkpoint", lambda b, i: log.write(b, i), "append")
     _wait([q])
-    return log.read(StructType([StructField("hour_start", TimestampNTZType()), StructField("hour_end", TimestampNTZType()),
-                                StructField("login", StringType()), StructField("sets", LongType())]))
+    per_key = log.read(StructType([StructField("hour_start", TimestampNTZType()), StructField("hour_end", TimestampNTZType()),
+                                   StructField("key", StringType()), StructField("sets", LongType())]))
+    return sets_by_login(per_key, lookup_or_empty(spark, found, "login_aliases"), ("hour_start", "hour_end"))

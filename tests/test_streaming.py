@@ -61,16 +61,16 @@ def test_agent_sets_survive_a_restart_exactly_once(spark):
     for part in (rows[:200], rows[200:400]):
         add_file(spark, inbox, part)
         seen += part
-    q, table = ST.run_agent_sets(spark, ST.folder_stream(spark, inbox, schema, max_files=1), alias_df, root, PERIOD)
+    q, table = ST.run_agent_sets(spark, ST.folder_stream(spark, inbox, schema, max_files=1), root, PERIOD)
     q.awaitTermination()
-    first = {(r.call_date, r.login): r.sets for r in table.read().collect()}
+    first = {(r.call_date, r.login): r.sets for r in ST.sets_by_login(table.read(), alias_df, ("call_date",)).collect()}
     assert first == brute_daily_sets(seen, aliases)
 
     # A restart on the same checkpoint reads only the file added since.
     add_file(spark, inbox, rows[400:])
-    q, table = ST.run_agent_sets(spark, ST.folder_stream(spark, inbox, schema), alias_df, root, PERIOD)
+    q, table = ST.run_agent_sets(spark, ST.folder_stream(spark, inbox, schema), root, PERIOD)
     q.awaitTermination()
-    got = {(r.call_date, r.login): r.sets for r in table.read().collect()}
+    got = {(r.call_date, r.login): r.sets for r in ST.sets_by_login(table.read(), alias_df, ("call_date",)).collect()}
     assert got == brute_daily_sets(rows, aliases)
 
 
@@ -102,12 +102,11 @@ def test_watermark_drops_rows_after_their_hour_closed(spark):
         add_file(spark, inbox, rows)
         time.sleep(1.1)
     schema = spark.createDataFrame([], SCHEMA).schema
-    aliases = spark.createDataFrame([], "alias string, canonical string")
-    agg = ST.late_sets_watermark_stream(ST.folder_stream(spark, inbox, schema, max_files=1), aliases, "2 hours")
+    agg = ST.late_sets_watermark_stream(ST.folder_stream(spark, inbox, schema, max_files=1), "2 hours")
     log = sinks.BatchLog(spark, f"{root}/table")
     q = ST._run(agg, True, f"{root}/checkpoint", lambda b, i: log.write(b, i), "append")
     q.awaitTermination()
-    got = {(r.hour_start.hour, r.login): r.sets for r in log.read(agg.schema).collect()}
+    got = {(r.hour_start.hour, r.key): r.sets for r in log.read(agg.schema).collect()}
     # The 10:00 hour closed in the second batch (watermark 12:00); the 10:15 row of the third is dropped.
     assert got[(10, "ann")] == 2
     assert got[(14, "ann")] == 3
