@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from callboard.functions import columns as C
 from callboard.functions.params import DATA_SPAN, MISSING_TOKENS, REPORT_PERIOD, Period
-from callboard.operators import calls
+from callboard.operators import calls, dialer
 from callboard.plans import scorecard as S
 from callboard.plans.jobs import feeds
 from callboard.sources import sinks
@@ -105,6 +105,34 @@ def late_sets(call_log: DataFrame, aliases: DataFrame, period: Period) -> DataFr
     return g.where(F.col("late_sets") > 0)
 
 
+def overturned_sets(call_log: DataFrame, aliases: DataFrame, period: Period) -> DataFrame:
+    """Sets per agent, and how many of them their lead's latest call, whoever made it, ended without.
+
+    Sets are counted per lead and caller before the join, so a busy agent costs
+    no task more than its leads.
+    """
+    lost = latest_versions(call_log, with_count=False).where(~C.is_set("bonus")).select("lead_id", F.lit(True).alias("lost"))
+    sets = calls.count_by_key(calls.period_set_rows(call_log.select("lead_id", "called_at", "caller", "bonus"), period), ("lead_id",))
+    per_key = sets.join(lost, "lead_id", "left").groupBy("key").agg(
+        F.sum("sets").alias("s"), F.sum(F.when(F.col("lost"), F.col("sets")).otherwise(0)).alias("o"))
+    g = calls.map_aliases(per_key, aliases).groupBy("login").agg(F.sum("s").alias("sets"), F.sum("o").alias("overturned"))
+    return g.withColumn("overturned_pct", C.round2(C.ratio("overturned", "sets") * F.lit(100.0)))
+
+
+def set_reconciliation(call_log: DataFrame, aliases: DataFrame, dial_counts: DataFrame, span: Period) -> DataFrame:
+    """Sets per lower-cased login in the call log beside the appointments that the dialer recorded.
+
+    ``span`` is the time the dialer export covers. Copies of an export row count once.
+    """
+    rows = calls.period_set_rows(call_log.select("called_at", "caller", "bonus"), span)
+    logged = calls.sets_per_login_merged(rows, aliases).groupBy(F.lower("login").alias("login")).agg(F.sum("sets").alias("logged_sets"))
+    recorded = (dial_counts.where(F.col("email").isNotNull()).distinct()
+                .groupBy(F.lower(C.email_login("email")).alias("login"))
+                .agg(F.sum(dialer.row_total(dial_counts, ["appointment_set_calls"])).alias("dialer_sets")))
+    both = logged.join(recorded, "login", "full").fillna(0, ["logged_sets", "dialer_sets"])
+    return both.withColumn("difference", F.col("logged_sets") - F.col("dialer_sets"))
+
+
 def repeat_leads(call_log: DataFrame) -> DataFrame:
     """Leads with two or more distinct call rows.
 
@@ -180,6 +208,16 @@ def late_sets_by_agent_job(spark: SparkSession, folder: str, period: Period = RE
     return late_sets(f["call_log"], f["login_aliases"], period)
 
 
+def agent_overturned_sets_job(spark: SparkSession, folder: str, period: Period = REPORT_PERIOD) -> DataFrame:
+    f = feeds(spark, folder, "call_log")
+    return overturned_sets(f["call_log"], f["login_aliases"], period)
+
+
+def dialer_set_reconciliation_job(spark: SparkSession, folder: str, span: Period = DATA_SPAN) -> DataFrame:
+    f = feeds(spark, folder, "call_log", "dial_counts")
+    return set_reconciliation(f["call_log"], f["login_aliases"], f["dial_counts"], span)
+
+
 def repeat_lead_calls_job(spark: SparkSession, folder: str) -> DataFrame:
     return repeat_leads(feeds(spark, folder, "call_log")["call_log"])
 

@@ -541,6 +541,19 @@ LATE_SETS_BY_AGENT_SQL = _with(_merged_sets(PERIOD, ", c.logged_at")) + """
 SELECT login, count(*) FILTER (WHERE logged_at >= TIMESTAMP '2024-03-25 00:00:00') AS late_sets, count(*) AS all_sets
 FROM merged GROUP BY login HAVING count(*) FILTER (WHERE logged_at >= TIMESTAMP '2024-03-25 00:00:00') > 0"""
 
+AGENT_OVERTURNED_SETS_SQL = _with(_merged_sets(PERIOD, ", c.lead_id")) + f"""
+SELECT login, sets, overturned, {_r2("CAST(overturned AS DOUBLE) / sets * 100")} AS overturned_pct
+FROM (SELECT login, count(*) AS sets, count(*) FILTER (WHERE lead_id IN (
+        SELECT lead_id FROM ({LATEST_LEAD_OUTCOME_SQL}) WHERE bonus = '$0.00')) AS overturned
+      FROM merged GROUP BY login)"""
+
+DIALER_SET_RECONCILIATION_SQL = _with(_merged_sets(SPAN)) + """
+SELECT login, CAST(sum(l) AS BIGINT) AS logged_sets, CAST(sum(d) AS BIGINT) AS dialer_sets, CAST(sum(l - d) AS BIGINT) AS difference
+FROM (SELECT lower(login) AS login, 1 AS l, 0 AS d FROM merged
+      UNION ALL SELECT lower(split_part(email, '@', 1)), 0, coalesce(appointment_set_calls, 0)
+      FROM (SELECT DISTINCT * FROM dial_counts) WHERE email IS NOT NULL)
+GROUP BY login"""
+
 REPEAT_LEAD_CALLS_SQL = f"""
 SELECT lead_id, count(*) AS calls, min(called_at) AS first_called_at, max(called_at) AS last_called_at,
        count(DISTINCT lower(caller)) AS callers
@@ -712,6 +725,8 @@ REFERENCE_SQL = {
     "latest_lead_outcome": LATEST_LEAD_OUTCOME_SQL,
     "late_logged_calls": LATE_LOGGED_CALLS_SQL,
     "late_sets_by_agent": LATE_SETS_BY_AGENT_SQL,
+    "agent_overturned_sets": AGENT_OVERTURNED_SETS_SQL,
+    "dialer_set_reconciliation": DIALER_SET_RECONCILIATION_SQL,
     "repeat_lead_calls": REPEAT_LEAD_CALLS_SQL,
     "bonus_value_counts": BONUS_VALUE_COUNTS_SQL,
     "clean_call_log": CLEAN_CALL_LOG_SQL,

@@ -101,11 +101,16 @@ def sets_by_login(per_key: DataFrame, aliases: DataFrame, by: tuple[str, ...]) -
     return calls.map_aliases(per_key, aliases).groupBy(*by, "login").agg(F.sum("sets").alias("sets"))
 
 
-def run_agent_sets(spark: SparkSession, stream: DataFrame, root: str, period: Period = REPORT_PERIOD, once: bool = True):
-    """Start the stream; its table holds sets per call day and caller key, for ``sets_by_login``."""
-    table = sinks.VersionedTable(spark, f"{root}/table")
+def run_agent_sets(spark: SparkSession, stream: DataFrame, aliases: DataFrame, root: str,
+                   period: Period = REPORT_PERIOD, once: bool = True):
+    """Start the stream; returns it and its table of sets per call day and login."""
+    per_key, table = sinks.VersionedTable(spark, f"{root}/keys"), sinks.VersionedTable(spark, f"{root}/table")
+
+    def publish() -> None:
+        table.commit(sets_by_login(per_key.read(), aliases, ("call_date",)))
+
     q = _run(agent_sets_stream(stream, period), once, f"{root}/checkpoint",
-             _merge_by_key(table, ["call_date", "key"], DAY_KEY_SETS_SCHEMA), "update")
+             _then(_merge_by_key(per_key, ["call_date", "key"], DAY_KEY_SETS_SCHEMA), publish), "update")
     return q, table
 
 
@@ -254,10 +259,10 @@ def streaming_agent_sets_job(spark: SparkSession, folder: str, period: Period =
                              root: str | None = None) -> DataFrame:
     found = load_feeds(spark, folder, ["call_log"], optional=LOOKUPS)
     root = root or sinks.fresh_run_path(spark, "streaming_agent_sets")
-    q, table = run_agent_sets(spark, feed_stream(spark, folder, "call_log", found["call_log"].schema), root, period)
+    q, table = run_agent_sets(spark, feed_stream(spark, folder, "call_log", found["call_log"].schema),
+                              lookup_or_empty(spark, found, "login_aliases"), root, period)
     _wait([q])
-    per_key = table.read() if table.latest() is not None else spark.createDataFrame([], DAY_KEY_SETS_SCHEMA)
-    return sets_by_login(per_key, lookup_or_empty(spark, found, "login_aliases"), ("call_date",))
+    return table.read() if table.latest() is not None else spark.createDataFrame([], "call_date date, login string, sets long")
 
 
 def streaming_state_hours_job(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:

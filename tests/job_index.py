@@ -61,6 +61,8 @@ JOBS = {
     "latest_lead_outcome": call_log_jobs.latest_lead_outcome_job,
     "late_logged_calls": call_log_jobs.late_logged_calls_job,
     "late_sets_by_agent": call_log_jobs.late_sets_by_agent_job,
+    "agent_overturned_sets": call_log_jobs.agent_overturned_sets_job,
+    "dialer_set_reconciliation": call_log_jobs.dialer_set_reconciliation_job,
     "repeat_lead_calls": call_log_jobs.repeat_lead_calls_job,
     "bonus_value_counts": call_log_jobs.bonus_value_counts_job,
     "export_scorecard": call_log_jobs.export_scorecard_job,
