@@ -14,6 +14,7 @@ import pytest
 from compare import assert_same_rows, rows_of_spark
 from pyspark.sql import functions as F
 
+from callboard.operators.dialer import row_total
 from callboard.plans import jobs
 from callboard.sources import csv_exports as X
 
@@ -157,3 +158,12 @@ def test_missing_csv_feed_is_named(spark):
     with pytest.raises(FileNotFoundError, match="agent_states"):
         jobs.agent_scorecard_from_csv(spark, {"call_log": "x", "dial_counts": "y", "contact_counts": "z",
                                               "timecard_lines": "t"})
+
+
+def test_counts_are_told_by_their_values(spark, tmp_path):
+    (tmp_path / "dials.csv").write_text(
+        "AGENT GROUP,AGENT,Voicemail drops,Busy / CALLS count,Remark,Lunch / AGENT STATE TIME\n7,a@x,3,1,4,\n8,b@x,,2,late,\n")
+    df = X.read_export(spark, str(tmp_path / "dials.csv"))
+    assert dict(df.dtypes) == {"agent_group": "string", "email": "string", "voicemail_drops": "bigint", "busy_calls": "bigint",
+                               "remark": "string", "lunch": "string"}
+    assert [r[0] for r in df.orderBy("email").select(row_total(df)).collect()] == [4, 2]
