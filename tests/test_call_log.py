@@ -5,6 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pytest
+from pyspark.sql import functions as F
+
 from callboard.plans import call_log_jobs as L
 from callboard.sources import sinks
 
@@ -78,3 +81,17 @@ def test_lead_table_upsert_is_idempotent(spark):
     assert once == twice
     assert once == sorted((lead, *v) for lead, v in want.items())
     assert df.select("lead_id").distinct().count() == len(once)
+
+
+def test_a_failed_merge_leaves_the_lead_table_as_it_was(spark):
+    rows = spark.createDataFrame(random_rows(60, 4), SCHEMA)
+    table = L.LeadTable(spark, sinks.fresh_run_path(spark, "lead_table_test"))
+    table.create(rows)
+    before = sorted(map(str, table.read().collect()))
+    # A batch made to fail while it is written.
+    broken = rows.withColumn("dealer", F.when(F.col("lead_id") > 0, F.raise_error(F.lit("unreadable"))).cast("string"))
+    with pytest.raises(Exception, match="unreadable"):
+        table.merge(broken)
+    assert sorted(map(str, table.read().collect())) == before
+    table.merge(rows)
+    assert sorted(map(str, table.read().collect())) == before
