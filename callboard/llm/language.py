@@ -21,6 +21,8 @@ UNKNOWN = "und"
 SLOTS = 1 << 18
 HASHES = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0x165667B19E3779F9))
 PIECE = 1 << 20
+# Fine enough that a language of any number of documents still gets its share of the sample.
+DRAWS = 1 << 60
 
 # Lower-case ASCII letters; other ASCII characters count as white space, other bytes stay.
 _LETTERS = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256)).lower()
@@ -83,11 +85,11 @@ def learn_languages(docs: DataFrame, sample_per_language: int = 2_000, grams_per
     teach nothing.
     """
     rows = docs.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"),
-                       F.pmod(F.xxhash64(F.col(id_col)), F.lit(1_000_000)).alias("draw")).where("lang is not null and text is not null")
+                       F.pmod(F.xxhash64(F.col(id_col)), F.lit(DRAWS)).alias("draw")).where("lang is not null and text is not null")
     sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     if not sizes:
         return LanguageFilters.of({})
-    chance = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, int(1_000_000 * min(1, sample_per_language / n)))])
+    chance = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, int(DRAWS * min(1, sample_per_language / n)))])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
