@@ -12,7 +12,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import IntegralType, NumericType
 
 from callboard.functions import columns as C
 from callboard.functions.params import IDENTITY_COLUMNS
@@ -25,11 +25,15 @@ def candidate_measures(df: DataFrame, identity: tuple[str, ...] = IDENTITY_COLUM
 
 
 def row_total(df: DataFrame, measures: list[str] | None = None) -> F.Column:
-    """Sum of the row's measures with nulls as 0; a row with every measure null gives 0."""
+    """Sum of the row's measures with nulls as 0; a row with every measure null gives 0.
+
+    The sum is a long, or a double if a measure holds fractions.
+    """
     measures = candidate_measures(df) if measures is None else measures
     if not measures:
         return F.lit(0).cast("long")
-    terms = [F.coalesce(F.col(f"`{m}`").cast("long"), F.lit(0).cast("long")) for m in measures]
+    kinds = ["long" if isinstance(df.schema[m].dataType, IntegralType) else "double" for m in measures]
+    terms = [F.coalesce(F.col(f"`{m}`").cast(kind), F.lit(0).cast(kind)) for m, kind in zip(measures, kinds)]
     return reduce(lambda a, b: a + b, terms)
 
 

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from callboard.functions import columns as C
 from callboard.operators import names as N
 from callboard.functions.params import REPORT_PERIOD, Period
-from callboard.operators import states, timecard
+from callboard.operators import calls, states, timecard
 from callboard.plans import scorecard as S
 from callboard.plans.jobs import feeds, scorecard_feeds
 
@@ -254,3 +254,33 @@ def agent_scorecard_matched_names_job(spark: SparkSession, folder: str, period:
 def timecard_name_matching_job(spark: SparkSession, folder: str) -> DataFrame:
     f = feeds(spark, folder, "timecard_lines", "nickname_map", "dial_counts")
     return match_timecard_names(f["timecard_lines"], f["nickname_map"], f["dial_counts"])
+
+
+# The matching rules as the accuracy report groups them.
+RULE_GROUPS = {
+    "full_name": "name", "last_name_only": "name", "nickname": "nickname", "first_name_prefix": "nickname",
+    "namesake": "ambiguous", "ambiguous_prefix": "ambiguous", "no_match": "none", "unparsed": "none",
+}
+
+
+def match_accuracy(matched: DataFrame, employee_logins: DataFrame, aliases: DataFrame, dial_counts: DataFrame) -> DataFrame:
+    """How often each kind of rule found the right login, for employees whose login is known.
+
+    Known logins are mapped from old to current ones. Those that the dialer export does not have
+    are left out, since no match could be right.
+    """
+    listed = employee_logins.select("employee_id", F.lower("login").alias("key"))
+    known = calls.map_aliases(listed, aliases, out="known").select("employee_id", F.lower("known").alias("known"))
+    dialled = dial_counts.select(F.lower(C.email_login("email")).alias("known")).distinct()
+    rows = matched.select(F.trim("employee_id").try_cast("long").alias("employee_id"), "login", "match_rule").join(
+        known.join(dialled, "known", "left_semi"), "employee_id")
+    groups = F.create_map(*[F.lit(x) for pair in RULE_GROUPS.items() for x in pair])
+    g = rows.groupBy(groups[F.col("match_rule")].alias("rule")).agg(
+        F.count("*").alias("blocks"), F.count_if(F.lower("login") == F.col("known")).alias("correct"))
+    return g.withColumn("correct_pct", C.round2(C.ratio("correct", "blocks") * F.lit(100.0)))
+
+
+def timecard_match_accuracy_job(spark: SparkSession, folder: str) -> DataFrame:
+    f = feeds(spark, folder, "timecard_lines", "nickname_map", "dial_counts", "employee_logins")
+    matched = match_timecard_names(f["timecard_lines"], f["nickname_map"], f["dial_counts"])
+    return match_accuracy(matched, f["employee_logins"], f["login_aliases"], f["dial_counts"])

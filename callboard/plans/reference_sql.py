@@ -672,6 +672,28 @@ SELECT login, display_name, dials, contacts, sets, sets_per_dial_pct, sets_per_c
 FROM tiered"""
 
 
+AGENT_BONUS_PAYOUT_SQL = r"""
+WITH rows AS (SELECT DISTINCT * FROM call_log WHERE called_at >= TIMESTAMP '2024-03-11' AND called_at < TIMESTAMP '2024-03-25'),
+paid AS (
+  SELECT coalesce(a.canonical, lower(r.caller)) AS login, r.bonus,
+    CASE WHEN regexp_full_match(r.bonus, '\s*-?\$?[0-9]+(\.[0-9]{2})?\s*')
+      THEN CAST(regexp_replace(r.bonus, '[\s$]', '', 'g') AS DECIMAL(18,2)) END AS amount
+  FROM rows r LEFT JOIN login_aliases a ON lower(r.caller) = a.alias)
+SELECT login, CAST(coalesce(sum(amount), 0) AS DECIMAL(18,2)) AS bonus_total, count(*) FILTER (amount > 0) AS paid_calls,
+  count(*) FILTER (amount IS NULL AND regexp_matches(bonus, '\S')) AS unreadable
+FROM paid GROUP BY login"""
+
+AGENT_SETS_VS_EXPECTED_SQL = """
+WITH rows AS (
+  SELECT coalesce(a.canonical, lower(c.caller)) AS login, c.campaign, CAST(c.bonus IS DISTINCT FROM '$0.00' AS INT) AS is_set
+  FROM call_log c LEFT JOIN login_aliases a ON lower(c.caller) = a.alias
+  WHERE c.called_at >= TIMESTAMP '2024-03-11' AND c.called_at < TIMESTAMP '2024-03-25' AND c.caller IS NOT NULL),
+rated AS (SELECT *, avg(is_set) OVER (PARTITION BY campaign) AS rate FROM rows)
+SELECT login, count(*) AS calls, CAST(sum(is_set) AS BIGINT) AS sets, sum(rate) AS expected_sets,
+  sum(is_set) / nullif(sum(rate), 0) * 100 AS set_index
+FROM rated GROUP BY login"""
+
+
 REFERENCE_SQL = {
     "agent_sets": AGENT_SETS_SQL,
     "agent_contact_totals": AGENT_CONTACT_TOTALS_SQL,
@@ -742,4 +764,6 @@ REFERENCE_SQL = {
     "streaming_state_hours": AGENT_CALLING_HOURS_SQL,
     "streaming_call_log_ingest": DISTINCT_CALL_LOG_SQL,
     "streaming_scorecard": AGENT_SCORECARD_SQL,
+    "agent_bonus_payout": AGENT_BONUS_PAYOUT_SQL,
+    "agent_sets_vs_expected": AGENT_SETS_VS_EXPECTED_SQL,
 }

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from callboard.plans import activity, aliases, audits, call_log_jobs, jobs, name_matching, payroll, sketches
+from callboard.plans import activity, aliases, audits, call_log_jobs, jobs, name_matching, payroll, performance, sketches
 from callboard.streaming import jobs as streaming
 
 JOBS = {
@@ -73,6 +73,10 @@ JOBS = {
     "timecard_name_matching": name_matching.timecard_name_matching_job,
     "agent_scorecard_matched_names": name_matching.agent_scorecard_matched_names_job,
     "paid_vs_logged_hours": name_matching.paid_vs_logged_hours_job,
+    "agent_bonus_payout": performance.agent_bonus_payout_job,
+    "agent_sets_vs_expected": performance.agent_sets_vs_expected_job,
+    "agent_group_scorecard": performance.agent_group_scorecard_job,
+    "timecard_match_accuracy": name_matching.timecard_match_accuracy_job,
     "resolve_alias_chains": aliases.resolve_alias_chains_job,
     "approx_distinct_callers_by_day": sketches.approx_distinct_callers_by_day_job,
     "approx_calling_hours_quantiles": sketches.approx_calling_hours_quantiles_job,
