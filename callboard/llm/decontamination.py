@@ -1,15 +1,15 @@
 """Benchmark items that leaked into documents.
 
-An item is compared with windows of its own length. A window that is similar enough shares at
-least one five-word shingle with the item, so only windows placed by a shared shingle are
-looked at. Their SimHash fingerprints are matched with those of the items through an index over
-blocks of bits: fingerprints within the radius agree in at least one block. What the index
-returns is verified by the exact similarity of the weighted shingles.
+An item is compared with windows of its own length. A similar window holds most of the item's
+five-word shingles, so it has at least one of the few that are rarest among the items: these
+shingles name the documents and items to compare. In such a document every shingle that it shares
+with the item places a window, and all windows are verified by the exact similarity of the
+weighted shingles.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callboard.llm.tables import id_and_text, stored
@@ -27,20 +27,6 @@ def _shingles(words: str) -> Column:
     return F.expr(f"transform({words}, (w, i) -> xxhash64(w, {', '.join(f'get({words}, i + {k})' for k in range(1, SHINGLE))}))")
 
 
-def _fingerprint(words: str) -> Column:
-    """A 64-bit SimHash over the words: a bit is set if it is in more than half of their hashes."""
-    ones = f"aggregate(transform({words}, w -> xxhash64(w)), 0, (n, h) -> n + cast(getbit(h, b) as int))"
-    return F.expr(f"aggregate(sequence(0, 63), 0L, (bits, b) -> bits | if(2 * {ones} > size({words}), shiftleft(1L, b), 0L))")
-
-
-def _blocks(radius: int) -> Column:
-    """The fingerprint cut into ``radius + 1`` blocks of bits, each with its number."""
-    cuts = [64 * k // (radius + 1) for k in range(radius + 2)]
-    parts = [F.struct(F.lit(k).alias("block"), F.expr(f"shiftrightunsigned(fingerprint, {a}) & {(1 << (b - a)) - 1}L").alias("bits"))
-             for k, (a, b) in enumerate(zip(cuts, cuts[1:]))]
-    return F.explode(F.array(*parts))
-
-
 _SIMILARITY = """
     aggregate(array_union(own, known), struct(0 as both, 0 as either), (s, x) -> struct(
         s.both + least(size(filter(own, y -> y = x)), size(filter(known, y -> y = x))) as both,
@@ -49,7 +35,7 @@ _SIMILARITY = """
 """
 
 
-def leaked_items(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, radius: int = 11,
+def leaked_items(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8,
                  broadcast_items: int = 20_000, id_col: str = "doc_id", text_col: str = "text",
                  item_id_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """Benchmark items found in documents: ``doc_id``, ``item_id``, ``first_word``, ``words``, ``similarity``.
@@ -65,29 +51,36 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8,
 
     items = id_and_text(benchmark, item_id_col, item_text_col).toDF("item_id", "text").distinct()
     items = items.withColumn("item_words", _words("text")).where(F.size("item_words") >= SHINGLE)
-    items = stored(items.select("item_id", F.size("item_words").alias("words"), _fingerprint("item_words").alias("fingerprint"),
+    items = stored(items.select(F.monotonically_increasing_id().alias("item"), "item_id", F.size("item_words").alias("words"),
                                 F.slice(_shingles("item_words"), 1, F.size("item_words") - SHINGLE + 1).alias("known")), "items")
     few = items.count() <= broadcast_items
+    known = items.select("item", "words", F.posexplode("known").alias("item_at", "shingle"))
+    # A window without any of these has too few of the item's shingles left to reach the similarity.
+    spread = known.groupBy("shingle").agg(F.count("*").alias("uses"))
+    rank = F.row_number().over(Window.partitionBy("item").orderBy("uses", "shingle", "item_at"))
+    rare = known.join(spread, "shingle").withColumn("rank", rank).where(
+        F.col("rank") <= F.floor((F.col("words") - SHINGLE + 1) * (1 - similarity) + 1e-9) + 1)
+    rare = stored(rare.select("item", "shingle").distinct(), "rare-shingles")
 
     texts = id_and_text(docs, id_col, text_col).where("text is not null")
-    placed = texts.select("doc_id", _words("text").alias("text_words")).select(
-        "doc_id", F.posexplode(_shingles("text_words")).alias("at", "shingle"))
-    known = items.select("words", F.posexplode("known").alias("item_at", "shingle")).distinct()
-    windows = placed.join(small(known), "shingle").select("doc_id", (F.col("at") - F.col("item_at")).alias("first_word"), "words").distinct()
-    by_doc = windows.groupBy("doc_id").agg(F.collect_set(F.struct("first_word", "words")).alias("windows"))
 
-    found = texts.join(by_doc, "doc_id").select("doc_id", _words("text").alias("text_words"), "windows").select(
+    def placed(rows: DataFrame) -> DataFrame:
+        return rows.select("doc_id", _words("text").alias("text_words")).select(
+            "doc_id", F.posexplode(_shingles("text_words")).alias("at", "shingle"))
+
+    pairs = stored(placed(texts).join(small(rare), "shingle").select("doc_id", "item").distinct(), "pairs")
+    likely = texts.join(pairs.select("doc_id").distinct(), "doc_id", "left_semi")
+    wanted = pairs.join(small(known), "item")
+    windows = placed(likely).join(wanted, ["doc_id", "shingle"]).select(
+        "doc_id", "item", "words", (F.col("at") - F.col("item_at")).alias("first_word")).distinct()
+    by_doc = windows.groupBy("doc_id").agg(F.collect_list(F.struct("item", "first_word", "words")).alias("windows"))
+
+    found = likely.join(by_doc, "doc_id").select("doc_id", _words("text").alias("text_words"), "windows").select(
         "doc_id", "text_words", F.explode("windows").alias("at")).select(
         "doc_id", "at.*", F.expr("slice(text_words, greatest(at.first_word, 0) + 1, at.words + least(at.first_word, 0))").alias("own_words"))
-    found = stored(found.select("doc_id", "first_word", "words", _fingerprint("own_words").alias("fingerprint"),
-                                F.slice(_shingles("own_words"), 1, F.greatest(F.size("own_words") - SHINGLE + 1, F.lit(0))).alias("own")), "windows")
-
-    left = found.select("*", _blocks(radius).alias("part")).select("*", "part.*").drop("part")
-    right = items.select("*", _blocks(radius).alias("part"))
-    right = right.select("item_id", "words", F.col("fingerprint").alias("item_fingerprint"), "known", "part.*")
-    near = left.join(small(right), ["words", "block", "bits"]).where(
-        F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint"))) <= radius)
-    scored = near.withColumn("similarity", F.expr(_SIMILARITY)).where(F.col("similarity") >= similarity)
+    found = found.select("doc_id", "item", "first_word",
+                         F.slice(_shingles("own_words"), 1, F.greatest(F.size("own_words") - SHINGLE + 1, F.lit(0))).alias("own"))
+    scored = found.join(small(items), "item").withColumn("similarity", F.expr(_SIMILARITY)).where(F.col("similarity") >= similarity)
     return scored.groupBy("doc_id", "item_id").agg(
         F.max(F.struct("similarity", (-F.col("first_word")).alias("first"), "words")).alias("best")).select(
         "doc_id", "item_id", F.greatest(-F.col("best.first"), F.lit(0)).alias("first_word"), "best.words", "best.similarity")
