@@ -22,37 +22,49 @@ K1, B = 1.2, 0.75
 
 
 class ShardIndex:
-    """The BM25 inverted index of one shard. Terms are token ids."""
+    """The BM25 inverted index of one shard. Terms are token ids.
 
-    def __init__(self, docs: list[np.ndarray], idf: np.ndarray, mean_length: float, query_terms: int):
-        self.size, self.query_terms = len(docs), query_terms
+    Terms that more than an eighth of the documents have are kept as rows of a matrix, which is at most
+    eight times as large as their posting lists and much faster to add up.
+    """
+
+    def __init__(self, docs: list[np.ndarray], idf: np.ndarray, mean_length: float):
+        self.size = len(docs)
         lengths = np.fromiter(map(len, docs), np.int64, self.size)
         owner = np.repeat(np.arange(self.size), lengths)
         pairs, counts = np.unique(np.concatenate(docs).astype(np.int64) * self.size + owner, return_counts=True)
-        terms, self.docs = np.divmod(pairs, self.size)
-        norm = K1 * (1 - B + B * lengths[self.docs] / mean_length)
-        self.weights = idf[terms] * counts * (K1 + 1) / (counts + norm)
-        self.bounds = np.searchsorted(terms, np.arange(len(idf) + 1))
-        # Each document is looked up by its rarest terms that another document also has.
-        shared = np.flatnonzero(np.diff(self.bounds)[terms] > 1)
-        order = shared[np.lexsort((-idf[terms[shared]], self.docs[shared]))]
-        self.queries = terms[order]
-        self.query_bounds = np.searchsorted(self.docs[order], np.arange(self.size + 1))
-
-    def neighbours(self, doc: int, used: np.ndarray) -> Iterator[int]:
-        """Unused documents that share a query term with ``doc``, best first."""
-        first, end = self.query_bounds[doc], self.query_bounds[doc + 1]
-        terms = self.queries[first : min(end, first + self.query_terms)].tolist()
-        if not terms:
-            return iter(())
-        spans = [slice(self.bounds[t], self.bounds[t + 1]) for t in terms]
-        scores = np.bincount(np.concatenate([self.docs[s] for s in spans]),
-                             np.concatenate([self.weights[s] for s in spans]), self.size)
+        terms, owners = np.divmod(pairs, self.size)
+        norm = K1 * (1 - B + B * lengths[owners] / mean_length)
+        weights = idf[terms] * counts * (K1 + 1) / (counts + norm)
+        uses = np.bincount(terms, minlength=len(idf))
+        common = np.flatnonzero(uses > max(1, self.size // 8))
+        row = np.full(len(idf), -1)
+        row[common] = np.arange(len(common))
+        dense = row[terms] >= 0
+        self.matrix = np.zeros((len(common), self.size), np.float32)
+        self.matrix[row[terms[dense]], owners[dense]] = weights[dense]
+        # A term that no other document has finds nothing.
+        rare = ~dense & (uses[terms] > 1)
+        self.docs, self.weights = owners[rare], weights[rare]
+        self.bounds = np.searchsorted(terms[rare], np.arange(len(idf) + 1))
+        self.row = row
+
+    def neighbours(self, ids: np.ndarray, used: np.ndarray) -> Iterator[int]:
+        """Unused documents that share a term with the document of these tokens, best first."""
+        terms = np.unique(ids)
+        rows = self.row[terms]
+        asked = np.zeros(len(self.matrix), np.float32)
+        asked[rows[rows >= 0]] = 1
+        scores = (asked @ self.matrix).astype(np.float64)
+        terms = terms[rows < 0].astype(np.int64)
+        begins, sizes = self.bounds[terms], self.bounds[terms + 1] - self.bounds[terms]
+        places = np.repeat(begins - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        scores += np.bincount(self.docs[places], self.weights[places], self.size)
         found = np.flatnonzero((scores > 0) & ~used)
         return iter(found[np.argsort(-scores[found], kind="stable")].tolist())
 
 
-def packing_order(index: ShardIndex, lengths: np.ndarray, window: int) -> list[int]:
+def packing_order(index: ShardIndex, docs: list[np.ndarray], window: int) -> list[int]:
     """The order in which the documents fill the windows, one after another."""
     used, order, filled, following = np.zeros(index.size, bool), [], 0, iter(range(index.size))
     near: Iterator[int] = iter(())
@@ -62,12 +74,12 @@ def packing_order(index: ShardIndex, lengths: np.ndarray, window: int) -> list[i
             doc = next(d for d in following if not used[d])
         used[doc] = True
         order.append(doc)
-        opens = filled % window == 0 or filled // window != (filled + int(lengths[doc])) // window
-        filled += int(lengths[doc])
+        opens = filled % window == 0 or filled // window != (filled + len(docs[doc])) // window
+        filled += len(docs[doc])
         if filled % window == 0:
             near = iter(())  # the window is full; the next unused document is a seed
         elif opens:
-            near = index.neighbours(doc, used)
+            near = index.neighbours(docs[doc], used)
     return order
 
 
@@ -79,7 +91,7 @@ def sequence_starts(total: int, window: int) -> np.ndarray:
 
 
 def pack_sequences(docs: DataFrame, tokenizer: str, window: int = 1024, separator: int = 0,
-                   shard_tokens: int = 2_000_000, query_terms: int = 24,
+                   shard_tokens: int = 2_000_000,
                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Cut all documents into pieces that fill sequences of ``window`` tokens.
 
@@ -128,7 +140,7 @@ def pack_sequences(docs: DataFrame, tokenizer: str, window: int = 1024, separato
 
     def pack(keys: pa.Array, texts: list[np.ndarray], sequence: int) -> tuple[pa.RecordBatch, int]:
         lengths = np.fromiter(map(len, texts), np.int64, len(texts))
-        order = np.array(packing_order(ShardIndex(texts, idf, mean_length, query_terms), lengths, window))
+        order = np.array(packing_order(ShardIndex(texts, idf, mean_length), texts, window))
         begins = np.cumsum(lengths[order]) - lengths[order]
         starts = sequence_starts(int(lengths.sum()), window)
         cuts = np.union1d(begins, starts)
