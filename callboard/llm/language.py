@@ -21,6 +21,8 @@ UNKNOWN = "und"
 SLOTS = 1 << 18
 HASHES = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0x165667B19E3779F9))
 PIECE = 1 << 20
+# The run of four characters none of which is a letter.
+BLANK = 0x20202020
 # Fine enough that a language of any number of documents still gets its share of the sample.
 DRAWS = 1 << 60
 
@@ -59,12 +61,13 @@ class LanguageFilters:
         return cls(languages, masks, rates ** len(HASHES))
 
     def predict(self, text: bytes | None) -> tuple[str, float]:
-        """The language and the share of the text's n-grams that it accounts for."""
+        """The language and the share of the text's n-grams with letters that it accounts for."""
         if not text or not any(map(str.isalpha, text.decode("utf-8", "replace"))) or not self.languages:
             return UNKNOWN, 0.0
         hits, total = np.zeros(len(self.languages)), 0
         for start in range(0, len(text), PIECE):
             values = grams(text[start : start + PIECE])
+            values = values[values != BLANK]
             total += len(values)
             slots = _slots(values)
             for group, masks in enumerate(self.masks):
@@ -106,7 +109,7 @@ def learn_languages(docs: DataFrame, sample_per_language: int = 2_000, grams_per
     sample = rows.where(F.col("draw") < F.element_at(chance, F.col("lang"))).select("lang", "text")
     counted = sample.mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
-    top = counted.where(F.col("gram") != 0x20202020).withColumn("rank", rank).where(F.col("rank") <= grams_per_language)
+    top = counted.where(F.col("gram") != BLANK).withColumn("rank", rank).where(F.col("rank") <= grams_per_language)
     known: dict[str, list[int]] = {lang: [] for lang in sizes}
     for row in top.select("lang", "gram").collect():
         known[row["lang"]].append(row["gram"])
@@ -116,7 +119,7 @@ def learn_languages(docs: DataFrame, sample_per_language: int = 2_000, grams_per
 def identify_language(docs: DataFrame, filters: LanguageFilters, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per input row: ``doc_id``, ``lang_pred`` and ``score`` (0 to 1).
 
-    The score is the share of the text's n-grams that the filter of the chosen language knows; ties
+    The score is the share of the text's n-grams with letters that the filter of the chosen language knows; ties
     go to the language first by name. A null text, or one without a letter, is ``und`` with score
     0, and so is every text if nothing was learned. Whole texts are read, in pieces of a mebibyte.
     """
