@@ -11,7 +11,8 @@ dial_counts, contact_counts, agent_states, timecard_lines and optionally
 login_aliases, nickname_map). The report is written to
 <out>/agent_scorecard_<start>_<end> (with --format csv, as CSV files to
 <out>/agent_scorecard_csv_<start>_<end>), in place of an earlier report of the
-same period; the path is printed.
+same period; the path is printed. Call times in CSV exports are ISO unless
+``--call-time-format`` names their pattern, such as 'MM/dd/yyyy HH:mm:ss'.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ def main(argv: list[str] | None = None) -> str:
     src = ap.add_mutually_exclusive_group(required=True)
     src.add_argument("--feeds", help="folder holding <feed>.parquet tables")
     src.add_argument("--csv", action="append", metavar="FEED=PATH", help="a raw CSV export of one feed")
+    ap.add_argument("--call-time-format", metavar="PATTERN",
+                    help="pattern of the call times in the CSV call log, e.g. 'MM/dd/yyyy HH:mm:ss' (ISO by default)")
     ap.add_argument("--start", required=True, help="first day, YYYY-MM-DD")
     ap.add_argument("--end", required=True, help="last day, YYYY-MM-DD")
     ap.add_argument("--out", required=True, help="folder to publish the report under")
@@ -42,7 +45,7 @@ def main(argv: list[str] | None = None) -> str:
         feeds = jobs.scorecard_feeds(spark, args.feeds)
     else:
         paths = dict(item.split("=", 1) for item in args.csv)
-        feeds = jobs.csv_scorecard_feeds(spark, paths)
+        feeds = jobs.csv_scorecard_feeds(spark, paths, args.call_time_format)
     card = S.agent_scorecard(feeds, period)
     prefix = "agent_scorecard" if args.format == "parquet" else "agent_scorecard_csv"
     path = sinks.export_report(card, args.out, period, prefix, args.format)

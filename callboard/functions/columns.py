@@ -17,6 +17,9 @@ from callboard.functions.params import ROUNDING_TIERS
 # A duration cell in the dialer's time-in-state export: hours, minutes and
 # seconds of ASCII digits, with no range check on any part.
 HMS_PATTERN = r"^[0-9]+:[0-9]+:[0-9]+\z"
+# A decimal number, with white space around it allowed. A cast to double reads more than that:
+# a type letter after the digits ('8d') and hexadecimal numbers.
+NUMBER_PATTERN = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
 
 
 def col(c: str | Column) -> Column:
@@ -128,8 +131,8 @@ def payroll_initial(name: str | Column) -> Column:
 
 def finite_number(text: str | Column) -> Column:
     """A text cell read as a double when it is a finite number, else null."""
-    v = col(text).try_cast("double")
-    return F.when(v.isNotNull() & ~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))), v)
+    v = F.when(col(text).rlike(NUMBER_PATTERN), F.regexp_replace(col(text), r"\s", "").try_cast("double"))
+    return F.when(F.abs(v) != F.lit(float("inf")), v)
 
 
 def double_text(x: str | Column) -> Column:

@@ -8,12 +8,16 @@ and data span (see ``callboard.functions.params``); every job accepts others.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from callboard.functions.params import REPORT_PERIOD, Period
 from callboard.plans import scorecard as S
 from callboard.sources.csv_exports import load_csv_feeds
 from callboard.sources.feeds import LOOKUPS, SCORECARD_FEEDS, load_feeds, lookup_or_empty
+from callboard.sources.sinks import export_report
 
 
 def scorecard_feeds(spark: SparkSession, folder: str) -> S.Feeds:
@@ -91,9 +95,12 @@ def agent_scorecard_period_hours(spark: SparkSession, folder: str, period: Perio
     return S.agent_scorecard(scorecard_feeds(spark, folder), period, period_hours=True)
 
 
-def csv_scorecard_feeds(spark: SparkSession, paths: dict[str, str]) -> S.Feeds:
-    """The scorecard feeds read from the raw CSV exports, keyed by feed name."""
-    found = load_csv_feeds(spark, paths, SCORECARD_FEEDS)
+def csv_scorecard_feeds(spark: SparkSession, paths: dict[str, str], time_format: str | None = None) -> S.Feeds:
+    """The scorecard feeds read from the raw CSV exports, keyed by feed name.
+
+    ``time_format`` is the pattern of the call times, such as ``MM/dd/yyyy HH:mm:ss``; ISO by default.
+    """
+    found = load_csv_feeds(spark, paths, SCORECARD_FEEDS, time_format)
     return S.Feeds(
         call_log=found["call_log"], contact_counts=found["contact_counts"],
         dial_counts=found["dial_counts"], agent_states=found["agent_states"],
@@ -102,6 +109,21 @@ def csv_scorecard_feeds(spark: SparkSession, paths: dict[str, str]) -> S.Feeds:
 
 
 def agent_scorecard_from_csv(spark: SparkSession, paths: dict[str, str],
-                             period: Period = REPORT_PERIOD) -> DataFrame:
+                             period: Period = REPORT_PERIOD, time_format: str | None = None) -> DataFrame:
     """The period scorecard straight from the CSV exports."""
-    return S.agent_scorecard(csv_scorecard_feeds(spark, paths), period)
+    return S.agent_scorecard(csv_scorecard_feeds(spark, paths, time_format), period)
+
+
+def publish_report_from_exports(spark: SparkSession, paths: dict[str, str], start: str, end: str, out: str,
+                                time_format: str | None = None, lookups: dict[str, DataFrame] | None = None) -> str:
+    """Publish the period scorecard under ``out``, straight from the five raw CSV exports; returns its folder.
+
+    ``start`` and ``end`` are days in YYYY-MM-DD form. ``lookups`` may hold the tables login_aliases and
+    nickname_map, in place of CSV files of these names. A missing export, a day that doesn't exist, a call time
+    in another format or a timecard block without one totals line stops the job before anything is published.
+    Dials and contacts are published as doubles, since an export may hold fractions: all reports share one schema.
+    """
+    period = Period.of(start, end)
+    feeds = replace(csv_scorecard_feeds(spark, paths, time_format), **(lookups or {}))
+    card = S.agent_scorecard(feeds, period, ordered=False)
+    return export_report(card.withColumns({c: F.col(c).cast("double") for c in ("dials", "contacts")}), out, period)

@@ -20,7 +20,7 @@ def block_problems(lines: DataFrame, tolerance: float = 0.005) -> DataFrame:
         F.sum(F.col("_is_total").cast("long")).alias("totals"),
         F.max(F.when(F.col("_is_total"), C.finite_number("c4"))).alias("paid"),
         F.min_by("c1", "line_no").alias("name_text"),
-        F.sum(F.when(detail, F.col("c4").try_cast("double"))).alias("detail_paid"))
+        F.sum(F.when(detail, C.finite_number("c4"))).alias("detail_paid"))
     problems = F.array(
         F.when(F.col("totals") == 0, F.lit("no_totals")),
         F.when(F.col("totals") > 1, F.lit("many_totals")),

@@ -23,16 +23,17 @@ def bonus_payout(call_log: DataFrame, aliases: DataFrame, period: Period) -> Dat
     """Bonus money per login: the exact sum, the calls that paid, and the texts that name no amount.
 
     Copies of an export row are paid once. Calls without a caller share the null
-    login. Amounts are added per caller before old logins are merged.
+    login. Amounts are added per caller before old logins are merged. A total of over 16 digits, the work
+    of a mistyped bonus, is null, so that it stops nobody else's payout.
     """
     sign, digits = (F.regexp_extract("bonus", AMOUNT_PATTERN, k) for k in (1, 2))
-    amount = F.when(F.col("bonus").rlike(AMOUNT_PATTERN), F.concat(sign, digits).cast("decimal(18,2)"))
+    amount = F.when(F.col("bonus").rlike(AMOUNT_PATTERN), F.concat(sign, digits).try_cast("decimal(28,2)"))
     rows = with_notes_digest(calls.filter_period(call_log, period)).distinct().select("caller", "bonus", amount.alias("amount"))
     per_key = rows.groupBy(C.caller_key("caller").alias("key")).agg(
         F.sum("amount").alias("total"), F.count_if(F.col("amount") > 0).alias("paid"),
         F.count_if(F.col("amount").isNull() & F.col("bonus").rlike(FILLED_PATTERN)).alias("odd"))
     return calls.map_aliases(per_key, aliases).groupBy("login").agg(
-        F.coalesce(F.sum("total"), F.lit(0)).cast("decimal(18,2)").alias("bonus_total"),
+        F.coalesce(F.sum("total"), F.lit(0)).try_cast("decimal(18,2)").alias("bonus_total"),
         F.sum("paid").alias("paid_calls"), F.sum("odd").alias("unreadable"))
 
 

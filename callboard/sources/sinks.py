@@ -72,8 +72,8 @@ def export_report(df: DataFrame, out_dir: str, period: Period, prefix: str = "ag
         fs.mkdirs(target)
         for status in fs.listStatus(source):
             name = status.getPath().getName()
-            if name[0] not in "_.":
-                fs.rename(status.getPath(), jvm.org.apache.hadoop.fs.Path(target, name))
+            if name[0] not in "_." and not fs.rename(status.getPath(), jvm.org.apache.hadoop.fs.Path(target, name)):
+                raise OSError(f"could not move {status.getPath()} to {target}")
 
     move_files(folder, jvm.org.apache.hadoop.fs.Path(f"{path}/_earlier/{run}"))
     move_files(jvm.org.apache.hadoop.fs.Path(f"{path}/_new/{run}"), folder)

@@ -216,15 +216,17 @@ class StreamingScorecard:
         # The feeds' streams run side by side; one publication at a time.
         self._lock = threading.Lock()
 
-    def scorecard(self) -> DataFrame:
+    def scorecard(self, complete: bool = False) -> DataFrame:
+        """The scorecard of what has arrived; with ``complete``, a block without one totals line stops it."""
         landed = {n: self.logs[n].read(self.schemas[n]) for n in AGENT_FEEDS}
         per_key = (self.key_sets.read() if self.key_sets.latest() is not None
                    else self.spark.createDataFrame([], KEY_SETS_SCHEMA))
         sets = calls.map_aliases(per_key, self.aliases).select("login", "sets")
         no_calls = self.spark.createDataFrame([], self.schemas["call_log"])
         feeds = S.Feeds(call_log=no_calls, login_aliases=self.aliases, nickname_map=self.nicknames, **landed)
-        # Files may be cut inside a block, whose other lines are still to come.
-        whole = timecard.blocks(feeds.timecard_lines, self.nicknames, check_totals=False).where("totals_lines = 1")
+        # While files arrive, one may be cut inside a block, whose other lines are still to come.
+        whole = timecard.blocks(feeds.timecard_lines, self.nicknames, check_totals=complete).where(
+            F.lit(complete) | (F.col("totals_lines") == 1))
         return S.agent_scorecard(feeds, self.period, sets=sets, paid=whole.select("display_name", "paid_hours"), ordered=False)
 
     def pending_blocks(self) -> DataFrame:
@@ -232,10 +234,11 @@ class StreamingScorecard:
         lines = self.logs["timecard_lines"].read(self.schemas["timecard_lines"])
         return timecard.blocks(lines, self.nicknames, check_totals=False).where("totals_lines <> 1")
 
-    def publish(self) -> int:
+    def publish(self, complete: bool = False) -> int:
+        """Publish the scorecard; ``complete`` says that no more rows will arrive."""
         with self._lock:
             self.pending.commit(self.pending_blocks())
-            return self.published.commit(self.scorecard())
+            return self.published.commit(self.scorecard(complete))
 
     def start(self, streams: dict[str, DataFrame], once: bool = True) -> list:
         queries = [_run(key_sets_stream(streams["call_log"], self.period), once, f"{self.root}/checkpoint/call_log",
@@ -291,7 +294,7 @@ def streaming_scorecard_job(spark: SparkSession, folder: str, period: Period = R
                               lookup_or_empty(spark, found, "nickname_map"), schemas, period)
     streams = {n: feed_stream(spark, folder, n, schemas[n]) for n in SCORECARD_FEEDS}
     _wait(card.start(streams))
-    card.publish()
+    card.publish(complete=True)
     return card.published.read().orderBy(F.desc_nulls_last("sets"), F.asc_nulls_last("display_name"))
 
 

@@ -68,8 +68,9 @@ def test_display_name_null_when_either_part_missing(spark):
 
 
 def test_finite_number(spark):
-    got = one_col(spark, ["8.00", " 8.5 ", "NaN", "inf", "-", None, "1e2"], C.finite_number)
-    assert got == [8.0, 8.5, None, None, None, None, 100.0]
+    got = one_col(spark, ["8.00", " 8.5 ", "NaN", "inf", "-", None, "1e2", "8d", "5f", "0x1p3", "-.5", "1e999", ""],
+                  C.finite_number)
+    assert got == [8.0, 8.5, None, None, None, None, 100.0, None, None, None, -0.5, None, None]
 
 
 def test_percent_text(spark):

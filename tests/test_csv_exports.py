@@ -14,6 +14,7 @@ import pytest
 from compare import assert_same_rows, rows_of_spark
 from pyspark.sql import functions as F
 
+from callboard.__main__ import main
 from callboard.operators.dialer import row_total
 from callboard.plans import jobs
 from callboard.sources import csv_exports as X
@@ -162,8 +163,26 @@ def test_missing_csv_feed_is_named(spark):
 
 def test_counts_are_told_by_their_values(spark, tmp_path):
     (tmp_path / "dials.csv").write_text(
-        "AGENT GROUP,AGENT,Voicemail drops,Busy / CALLS count,Remark,Lunch / AGENT STATE TIME\n7,a@x,3,1,4,\n8,b@x,,2,late,\n")
+        "AGENT GROUP,AGENT,Voicemail drops,Busy / CALLS count,Remark,Lunch / AGENT STATE TIME,Fax\n7,a@x,3,1,4,,5d\n8,b@x,,2,late,,6\n")
     df = X.read_export(spark, str(tmp_path / "dials.csv"))
     assert dict(df.dtypes) == {"agent_group": "string", "email": "string", "voicemail_drops": "bigint", "busy_calls": "bigint",
-                               "remark": "string", "lunch": "string"}
+                               "remark": "string", "lunch": "string", "fax": "string"}
     assert [r[0] for r in df.orderBy("email").select(row_total(df)).collect()] == [4, 2]
+
+
+def test_report_from_exports_with_us_dates(spark, tiny, tmp_path):
+    paths = _write_feeds_as_csv(tiny, tmp_path)
+    log = pd.read_csv(paths["call_log"], dtype=str, keep_default_na=False)
+    times = pd.to_datetime(log["Date/Time"], format="ISO8601", errors="coerce")
+    log["Date/Time"] = times.dt.strftime("%m/%d/%Y %H:%M:%S.%f").fillna("")
+    log.to_csv(paths["call_log"], index=False)
+    csvs = [x for feed, path in paths.items() for x in ("--csv", f"{feed}={path}")]
+    period = ["--start", "2024-03-11", "--end", "2024-03-24", "--out", str(tmp_path / "out")]
+    published = spark.read.parquet(main([*csvs, *period, "--call-time-format", "MM/dd/yyyy HH:mm:ss.SSSSSS"]))
+    assert_same_rows(rows_of_spark(published), rows_of_spark(jobs.agent_scorecard(spark, tiny)))
+    # Without the pattern the times are unreadable: the job stops and the earlier report stays.
+    with pytest.raises(Exception, match="unreadable time"):
+        main([*csvs, *period])
+    assert spark.read.parquet(str(tmp_path / "out" / "agent_scorecard_2024-03-11_2024-03-24")).count() == published.count()
+    with pytest.raises(ValueError, match="calendar date"):
+        jobs.publish_report_from_exports(spark, paths, "2024-02-30", "2024-03-24", str(tmp_path / "out"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from callboard.plans.jobs import scorecard_feeds
 from callboard.plans.name_matching import match_accuracy
 from callboard.plans.performance import bonus_payout, group_scorecard
@@ -56,3 +58,6 @@ def test_bonus_texts(spark):
     aliases = spark.createDataFrame([], "alias string, canonical string")
     got = {r.login: (float(r.bonus_total), r.paid_calls, r.unreadable) for r in bonus_payout(log, aliases, REPORT_PERIOD).collect()}
     assert got == {"a": (9.5, 2, 1), None: (0.0, 0, 0)}
+    # A mistyped amount too large for any payout.
+    huge = log.limit(1).withColumns({"bonus": F.lit("9" * 20), "caller": F.lit("b")})
+    assert {r.login: r.bonus_total for r in bonus_payout(log.union(huge), aliases, REPORT_PERIOD).collect()}["b"] is None
