@@ -4,25 +4,26 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from callboard.llm.tables import id_and_text
 
 BATCH_BYTES = 8 << 20
-KNOWN_WORDS = 400_000
-MARKS = ".,;:!?"
-
-# Byte-level vocabularies write each byte as one character: printable ones as themselves, the
-# others as the characters from 256 on.
-_PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
-_BYTE_CHARACTERS = {b: 256 + k for k, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+# Characters of a text that are encoded at once.
+PIECE = 1 << 20
+# How the texts of byte-level vocabularies are split before their merges apply.
+BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# Texts of other characters may be split differently by libraries that follow different versions of Unicode.
+SETTLED_CHARACTERS = r"^[\n\r\t -~\x{a1}-\x{24f}\x{2010}-\x{2027}\x{20ac}]*$"
 
 
 def default_tokenizer() -> str:
@@ -35,107 +36,72 @@ def read_tokenizer(path: str) -> str:
         return f.read()
 
 
+def byte_characters() -> dict[str, int]:
+    """Byte-level vocabularies write each byte as one character: printable ones as themselves, the others from 256 on."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = [b for b in range(256) if b not in printable]
+    return {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(others)}
+
+
+def safe_pieces(text: str, size: int) -> Iterator[str]:
+    """Cut a text into pieces of about ``size`` characters, before single spaces, where a token always starts."""
+    start = 0
+    while start < len(text):
+        end = text.find(" ", start + size)
+        while end > 0 and text[end - 1].isspace():
+            end = text.find(" ", end + 1)
+        end = end if end > 0 else len(text)
+        yield text[start:end]
+        start = end
+
+
 class BatchEncoder:
-    """Encodes many texts at once, each distinct piece of them only once.
+    """Encodes batches of texts with a tokenizer of the ``tokenizers`` library.
 
-    With a byte-level tokenizer, a space after a character that isn't white space always starts a
-    new token. Texts are cut there, so the pieces are mostly single words, which repeat. Texts
-    with other white space before a space, and all texts of other tokenizers, are encoded whole.
+    Byte-level tokenizers have the same merges in ``tiktoken``, which applies them several times faster.
+    It encodes all texts that both libraries split alike; the rest, and the texts of other
+    tokenizers, go to the library itself.
     """
 
     def __init__(self, definition: str):
-        from tokenizers import Tokenizer
-
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         self.tokenizer = Tokenizer.from_str(definition)
         parts = json.loads(definition)
-        split = parts["pre_tokenizer"] or {}
-        added = parts["added_tokens"]
-        self.divisible = (
-            split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split.get("add_prefix_space", True)
-            and parts["normalizer"] is None and parts["truncation"] is None and parts["padding"] is None
-            and not any(t["lstrip"] or t["rstrip"] or " " in t["content"] or t["content"].isalpha() for t in added))
-        self.known: dict[str, tuple[int, ...]] = {}
-        self.marks: dict[str, tuple[int, ...]] = {}
-
-    def _encode(self, texts: list[str]) -> list[tuple[int, ...]]:
-        return [tuple(e.ids) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _word(self, word: str) -> tuple[int, ...]:
-        """A space and letters: one piece for the tokenizer's model, without the work around it."""
-        mapped = "Ġ" + (word if word.isascii() else word.encode().decode("latin-1").translate(_BYTE_CHARACTERS))
-        return tuple([t.id for t in self.tokenizer.model.tokenize(mapped)])
-
-    def _pieces(self, words: list[str]) -> list[tuple[int, ...]]:
-        """The ids of each word with a space before it."""
-        if len(self.known) > KNOWN_WORDS:
-            self.known = {}
-        known, other = self.known, []
-        for word in words:
-            if word in known:
-                continue
-            letters = word.rstrip(MARKS)
-            if not letters.isalpha():
-                other.append(word)
-                continue
-            if letters not in known:
-                known[letters] = self._word(letters)
-            if letters != word:
-                marks = word[len(letters) :]
-                if marks not in self.marks:
-                    self.marks[marks] = self._encode([marks])[0]
-                known[word] = known[letters] + self.marks[marks]
-        known.update(zip(other, self._encode([" " + w for w in other])))
-        return [known[w] for w in words]
-
-    def _index(self, texts: pa.Array) -> tuple[list[tuple[int, ...]], np.ndarray, np.ndarray]:
-        """The ids of the distinct pieces, the piece at each place, and each text's first place."""
-        lists = pc.split_pattern(texts, " ")
-        coded = lists.flatten().dictionary_encode()
-        starts = np.r_[0, np.cumsum(pc.list_value_length(lists).to_numpy(zero_copy_only=False))[:-1]].astype(np.int64)
-        ids = self._pieces(coded.dictionary.to_pylist())
-        # The first word of a text has no space before it.
-        place = coded.indices.to_numpy().astype(np.int64)
-        first = coded.dictionary.take(pa.array(place[starts])).to_pylist()
-        place[starts] = len(ids) + np.arange(len(first))
-        return ids + self._encode(first), place, starts
-
-    def _undivided(self, texts: pa.Array) -> np.ndarray:
-        """Marks the texts that must be encoded whole."""
-        if not self.divisible:
-            return np.ones(len(texts), bool)
-        return pc.match_substring_regex(texts, r"[\s\pZ\x{85}\x{1c}-\x{1f}] ").to_numpy(zero_copy_only=False)
+        split, model, added = parts["pre_tokenizer"] or {}, parts["model"], parts["added_tokens"]
+        merges = (m if isinstance(m, str) else " ".join(m) for m in model.get("merges", []))
+        self.added = "|".join(re.escape(t["content"]) for t in added)
+        self.merges = None
+        if (split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split.get("add_prefix_space", True)
+                and parts["normalizer"] is None and parts["truncation"] is None and parts["padding"] is None
+                and model["type"] == "BPE" and not model.get("dropout") and not model.get("ignore_merges")
+                and not any(t["lstrip"] or t["rstrip"] or t["single_word"] or " " in t["content"] for t in added)
+                # The order of the ids must be that of the merges.
+                and all(model["vocab"].get(m.replace(" ", "")) == 256 + k for k, m in enumerate(merges))):
+            characters = byte_characters()
+            ranks = {bytes(map(characters.__getitem__, token)): n for token, n in model["vocab"].items() if characters.keys() >= set(token)}
+            self.merges = tiktoken.Encoding("merges", pat_str=BYTE_LEVEL_PATTERN, special_tokens={}, mergeable_ranks=ranks)
+
+    def _ids(self, texts: pa.Array) -> Iterator[Iterator[list[int]]]:
+        """The ids of each text, in lists; null counts as empty."""
+        texts = pc.fill_null(texts, "")
+        alike = pc.match_substring_regex(texts, SETTLED_CHARACTERS)
+        if self.added:
+            alike = pc.and_not(alike, pc.match_substring_regex(texts, self.added))
+        for text, fast in zip(texts, alike.to_pylist()):
+            text = text.as_py()
+            pieces = safe_pieces(text, PIECE) if self.merges else [text]
+            if fast and self.merges:
+                yield map(self.merges.encode_ordinary, pieces)
+            else:
+                yield (self.tokenizer.encode_batch_fast([piece], add_special_tokens=False)[0].ids for piece in pieces)
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of ids of each text; null counts as empty."""
-        texts = pc.fill_null(texts, "")
-        whole = self._undivided(texts)
-        out = np.zeros(len(texts), np.int64)
-        if whole.any():
-            out[whole] = [len(x) for x in self._encode(texts.filter(pa.array(whole)).to_pylist())]
-        if not whole.all():
-            ids, place, starts = self._index(texts.filter(pa.array(~whole)))
-            out[~whole] = np.add.reduceat(np.fromiter(map(len, ids), np.int64, len(ids))[place], starts)
-        return out
+        return np.fromiter((sum(map(len, ids)) for ids in self._ids(texts)), np.int64, len(texts))
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text, as unsigned 32-bit numbers; null counts as empty."""
-        texts = pc.fill_null(texts, "")
-        whole = self._undivided(texts)
-        out: list[np.ndarray] = [np.zeros(0, np.uint32)] * len(texts)
-        for row, ids in zip(np.flatnonzero(whole).tolist(), self._encode(texts.filter(pa.array(whole)).to_pylist())):
-            out[row] = np.array(ids, np.uint32)
-        if not whole.all():
-            ids, place, starts = self._index(texts.filter(pa.array(~whole)))
-            sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-            offsets, taken = np.cumsum(sizes) - sizes, sizes[place]
-            ends = np.cumsum(taken)
-            at = np.arange(ends[-1]) + np.repeat(offsets[place] - (ends - taken), taken)
-            flat = np.fromiter(chain.from_iterable(ids), np.uint32)[at]
-            cuts = np.r_[0, ends][starts[1:]]
-            for row, part in zip(np.flatnonzero(~whole).tolist(), np.split(flat, cuts)):
-                out[row] = part
-        return out
+        return [np.concatenate([np.zeros(0, np.uint32), *(np.array(part, np.uint32) for part in ids)]) for ids in self._ids(texts)]
 
 
 def byte_batches(batch: pa.RecordBatch, column: str, limit: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
