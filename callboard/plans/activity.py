@@ -18,6 +18,7 @@ from callboard.functions.params import (CURRENT_FORTNIGHT, DATA_SPAN, PREVIOUS_F
                                         REPORT_PERIOD, Period)
 from callboard.operators import calls, states
 from callboard.plans import scorecard as S
+from callboard.plans.call_log_jobs import with_notes_digest
 from callboard.plans.jobs import feeds
 
 
@@ -155,6 +156,26 @@ def leaderboard(sets: DataFrame) -> DataFrame:
     return sets.join(ranks, "sets").select("login", "sets", "rank").orderBy(F.desc("sets"))
 
 
+def call_sessions(call_log: DataFrame, aliases: DataFrame, pause_minutes: int = 30) -> DataFrame:
+    """An agent's calls grouped into sessions, which end with a pause of over ``pause_minutes``.
+
+    Calls in one window as long as a pause are never parted, so they are first added up per window. The
+    steps that go through an agent's calls in order then see no more rows than there are windows.
+    """
+    rows = with_notes_digest(call_log.where("called_at is not null and caller is not null")).distinct()
+    window = F.window("called_at", f"{pause_minutes} minutes").start.alias("window")
+    sums = [F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), F.sum("calls").alias("calls"), F.sum("sets").alias("sets")]
+    per_key = rows.groupBy(C.caller_key("caller").alias("key"), window).agg(
+        F.min("called_at").alias("started_at"), F.max("called_at").alias("ended_at"),
+        F.count("*").alias("calls"), F.count_if(C.is_set("bonus")).alias("sets"))
+    windows = calls.map_aliases(per_key, aliases).groupBy("login", "window").agg(*sums)
+    in_order = Window.partitionBy("login").orderBy("window")
+    pause = F.timestamp_diff("MICROSECOND", F.lag("ended_at").over(in_order), F.col("started_at"))
+    opens = F.coalesce(pause > pause_minutes * 60_000_000, F.lit(True)).cast("long")
+    return windows.withColumn("opens", opens).withColumn("session", F.sum("opens").over(in_order)).groupBy(
+        "login", "session").agg(*sums).drop("session")
+
+
 # Jobs over a folder of feeds.
 
 def daily_agent_sets_job(spark: SparkSession, folder: str, period: Period = REPORT_PERIOD) -> DataFrame:
@@ -226,3 +247,8 @@ def agent_daily_calling_hours_job(spark: SparkSession, folder: str) -> DataFrame
     st = st.withColumn("_day", states.work_day()).where(F.col("email").isNotNull() & F.col("_day").isNotNull())
     sums = states.part_sums(st, ["email", F.col("_day").alias("work_date")])
     return sums.select("email", "work_date", states.calling_hours_col().alias("calling_hours"))
+
+
+def agent_call_sessions_job(spark: SparkSession, folder: str) -> DataFrame:
+    f = feeds(spark, folder, "call_log")
+    return call_sessions(f["call_log"], f["login_aliases"])
