@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from callboard.llm.tables import id_and_text, stored
+from callboard.llm.tables import id_and_text
+from callboard.sources.sinks import stored
 
 SHINGLE = 5
 
@@ -36,7 +37,7 @@ _SIMILARITY = """
 
 
 def leaked_items(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8,
-                 broadcast_items: int = 20_000, id_col: str = "doc_id", text_col: str = "text",
+                 broadcast_shingles: int = 2_000_000, id_col: str = "doc_id", text_col: str = "text",
                  item_id_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """Benchmark items found in documents: ``doc_id``, ``item_id``, ``first_word``, ``words``, ``similarity``.
 
@@ -44,7 +45,7 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8,
     similarity is the Jaccard coefficient of the five-word shingles, each weighted by how often it
     occurs. Null and empty texts leak nothing. Items of fewer than five words are ignored: they
     cannot be told from ordinary text. Repeated documents or items add no rows. Items are sent
-    to every task only up to ``broadcast_items`` items; beyond that the joins shuffle.
+    to every task only if they have up to ``broadcast_shingles`` shingles together; beyond that the joins shuffle.
     """
     def small(df: DataFrame) -> DataFrame:
         return F.broadcast(df) if few else df
@@ -53,7 +54,7 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8,
     items = items.withColumn("item_words", _words("text")).where(F.size("item_words") >= SHINGLE)
     items = stored(items.select(F.monotonically_increasing_id().alias("item"), "item_id", F.size("item_words").alias("words"),
                                 F.slice(_shingles("item_words"), 1, F.size("item_words") - SHINGLE + 1).alias("known")), "items")
-    few = items.count() <= broadcast_items
+    few = (items.agg(F.sum(F.size("known"))).first()[0] or 0) <= broadcast_shingles
     known = items.select("item", "words", F.posexplode("known").alias("item_at", "shingle"))
     # A window without any of these has too few of the item's shingles left to reach the similarity.
     spread = known.groupBy("shingle").agg(F.count("*").alias("uses"))

@@ -18,10 +18,15 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callboard.llm.components import connected_components
-from callboard.llm.tables import id_and_text, sorted_runs, stored, utf8_values
+from callboard.llm.tables import id_and_text, sorted_runs, utf8_values
+from callboard.operators.graph import connected_components
+from callboard.sources.sinks import stored
 
 BYTES = 8
+# Members of a posting list that one task compares; longer lists are cut into blocks.
+LIST_MEMBERS = 20_000
+# One in so many fingerprints is counted to find the long lists.
+SAMPLED = 100
 
 
 def simhash(text: bytes | None, shingle_words: int) -> int:
@@ -77,6 +82,23 @@ def _postings(prints: DataFrame, matches: int) -> DataFrame:
     return prints.mapInArrow(run, "posting long, fingerprint long")
 
 
+def _in_blocks(postings: DataFrame, sampled: DataFrame) -> DataFrame:
+    """Spread the members of long posting lists over several lists, in which every two of them still meet.
+
+    A long list is cut into blocks, and each two blocks make a list. ``sampled`` has the postings of one in
+    ``SAMPLED`` fingerprints, which tells the long lists; which lists are cut has no effect on the links.
+    """
+    counts = stored(sampled.groupBy("posting").count().where(F.col("count") > 1), "posting-counts")
+    # At most ten thousand lists are this long.
+    long = max(LIST_MEMBERS // SAMPLED, (counts.agg(F.sum("count")).first()[0] or 0) // 10_000)
+    blocks = counts.where(F.col("count") > long).select("posting", (F.ceil(F.col("count") / long) + 1).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("fingerprint"), "blocks").cast("int")
+    others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: other != own)
+    lists = F.transform(others, lambda other: F.xxhash64("posting", F.least(own, other), F.greatest(own, other)))
+    return postings.join(F.broadcast(blocks), "posting", "left").select(
+        F.explode(F.when(F.col("blocks").isNull(), F.array("posting")).otherwise(lists)).alias("posting"), "fingerprint")
+
+
 def spanning_links(values: np.ndarray, near) -> Iterator[tuple[int, np.ndarray]]:
     """Links that join each group of connected members, one per member but the first.
 
@@ -123,7 +145,9 @@ def similar_fingerprints(prints: DataFrame, max_bits: int = 4) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.concatenate(side).view(np.int64)) for side in (left, right)], ["a", "b"])
 
-    postings = _postings(prints.select("fingerprint").distinct(), matches)
+    prints = prints.select("fingerprint").distinct()
+    sample = prints.where(F.pmod(F.xxhash64("fingerprint", F.lit("sample")), F.lit(SAMPLED)) == 0)
+    postings = _in_blocks(_postings(prints, matches), _postings(sample, matches))
     return postings.repartition("posting").sortWithinPartitions("posting").mapInArrow(run, "a long, b long")
 
 

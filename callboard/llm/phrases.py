@@ -18,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from callboard.llm.tables import sorted_runs, stored, utf8_values
+from callboard.llm.tables import sorted_runs, utf8_values
+from callboard.sources.sinks import stored
 
 PIECE = 1 << 20
 # Words, and distinct words, that a task holds before it hands on its counts.

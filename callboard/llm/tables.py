@@ -8,18 +8,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callboard.sources.sinks import fresh_run_path
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as a table in the session's shared folder and read it back.
-
-    This cuts the lineage: an executor lost later costs a re-read, not a recomputation, and
-    steps that use the table twice compute it once.
-    """
-    path = fresh_run_path(df.sparkSession, name)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:

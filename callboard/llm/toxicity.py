@@ -14,7 +14,8 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callboard.llm.tables import id_and_text, stored
+from callboard.llm.tables import id_and_text
+from callboard.sources.sinks import stored
 
 # Plain insults, known before any label is read.
 INSULTS = frozenset("""
@@ -108,10 +109,11 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, may_train, sample: int =
     """
     rows = id_and_text(docs, id_col, text_col)
     known = labels.select(F.col(id_col).alias("doc_id"), F.col(label_col).cast("int").alias("toxic")).where(
-        F.col("toxic").isin(0, 1) & may_train).dropDuplicates(["doc_id"])
+        F.col("toxic").isin(0, 1) & may_train).groupBy("doc_id").agg(F.min("toxic").alias("toxic"))
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
     chance = int(1_000_000 * min(1.0, sample / max(known.count(), 1)))
-    chosen = rows.join(known.where(draw < chance), "doc_id").dropDuplicates(["text"])
+    # Of equal texts the one with the smallest doc_id teaches, so that every run learns the same.
+    chosen = rows.join(known.where(draw < chance), "doc_id").groupBy("text").agg(F.min(F.struct("doc_id", "toxic")).alias("first")).select("first.*", "text")
     chosen = stored(chosen.withColumn("fold", F.pmod(F.xxhash64("doc_id", F.lit("fold")), F.lit(5))), "labelled")
     fit, rest = chosen.where("fold <> 0").select("text", "toxic"), chosen.where("fold = 0").select("text", "toxic")
     if fit.select("toxic").distinct().count() < 2:
