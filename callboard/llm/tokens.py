@@ -6,6 +6,7 @@ import json
 import os
 import re
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -65,7 +66,7 @@ class BatchEncoder:
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
-        self.tokenizer = Tokenizer.from_str(definition)
+        self.definition = definition
         parts = json.loads(definition)
         split, model, added = parts["pre_tokenizer"] or {}, parts["model"], parts["added_tokens"]
         merges = (m if isinstance(m, str) else " ".join(m) for m in model.get("merges", []))
@@ -81,6 +82,11 @@ class BatchEncoder:
             ranks = {bytes(map(characters.__getitem__, token)): n for token, n in model["vocab"].items() if characters.keys() >= set(token)}
             self.merges = tiktoken.Encoding("merges", pat_str=BYTE_LEVEL_PATTERN, special_tokens={}, mergeable_ranks=ranks)
 
+    @cached_property
+    def tokenizer(self) -> Tokenizer:
+        """The library's tokenizer, which most tasks never need."""
+        return Tokenizer.from_str(self.definition)
+
     def _ids(self, texts: pa.Array) -> Iterator[Iterator[list[int]]]:
         """The ids of each text, in lists; null counts as empty."""
         texts = pc.fill_null(texts, "")
