@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 from callboard.functions import columns as C
 from callboard.functions.params import DATA_SPAN, MISSING_TOKENS, REPORT_PERIOD, Period
@@ -235,23 +236,29 @@ def export_scorecard_job(spark: SparkSession, folder: str, period: Period = REPO
     return spark.read.parquet(path)
 
 
+LEAD_SCHEMA = StructType([
+    StructField("lead_id", LongType()), StructField("called_at", TimestampNTZType()), StructField("caller", StringType()),
+    StructField("bonus", StringType()), StructField("campaign", StringType()), StructField("dealer", StringType()),
+    StructField("logged_at", TimestampNTZType())])
+
+
 class LeadTable:
-    """The lead table: one row per lead_id, the latest version, kept as committed snapshots.
+    """The lead table: one row per lead_id, the latest version, in buckets by lead.
 
     ``merge`` upserts a batch of call-log rows: new leads are inserted and a
-    known lead keeps whichever version is latest. Each merge commits a new
-    snapshot only when its write succeeds, so a failed merge leaves the table
-    as it was; merging the same batch again yields the same rows.
+    known lead keeps whichever version is latest. Only the buckets of the
+    batch's leads are rewritten. A failed merge leaves the table as it was;
+    merging the same batch again yields the same rows.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.snapshots = sinks.VersionedTable(spark, root)
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 32):
+        self.table = sinks.BucketedTable(spark, root, ["lead_id"], LEAD_SCHEMA, buckets)
 
     def create(self, rows: DataFrame) -> int:
-        return self.snapshots.commit(latest_versions(rows, with_count=False))
+        return self.table.replace(latest_versions(rows, with_count=False))
 
     def merge(self, batch: DataFrame) -> int:
-        return self.snapshots.commit(merge_latest(self.snapshots.read(), batch))
+        return self.table.merge(batch, merge_latest)
 
     def read(self) -> DataFrame:
-        return self.snapshots.read()
+        return self.table.read()

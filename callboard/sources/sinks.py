@@ -8,13 +8,19 @@ so every executor of a cluster sees the same files.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from callboard.functions.params import Period
 
 
+# What Spark names the partition folder of rows without a value.
+_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder the session names for checkpoints and job outputs."""
     root = spark.conf.get("spark.checkpoint.dir", None)
@@ -136,6 +142,77 @@ class VersionedTable:
         return version
 
 
+class BucketedTable:
+    """A table of keyed rows in a fixed number of buckets, by a hash of the key.
+
+    A merge reads and rewrites only the buckets that its rows fall in; the files
+    of all others stay in use. The list of the buckets' folders is a versioned
+    table itself, and committing it is what makes a merge take effect, so a
+    failed merge changes nothing and readers see whole merges only. Choose
+    ``buckets`` so that one holds about a gigabyte; a table keeps the number it
+    was created with.
+    """
+
+    _BUCKET = "table_bucket"
+
+    def __init__(self, spark: SparkSession, root: str, keys: list[str], schema: StructType, buckets: int = 32):
+        self.spark, self.root = spark, root.rstrip("/")
+        self.keys, self.schema, self.buckets = keys, schema, buckets
+        self.index = VersionedTable(spark, f"{self.root}/index")
+
+    def _folders(self) -> dict[int, str]:
+        """The folder of each bucket that has rows."""
+        version = self.index.latest()
+        rows = [] if version is None else self.index.read(version).collect()  # one row per bucket
+        if rows:
+            self.buckets = rows[0].buckets
+        return {r.bucket: r.folder for r in rows}
+
+    def _read(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*[f"{self.root}/{f}" for f in folders])
+
+    def read(self) -> DataFrame:
+        """All rows; none before the first commit."""
+        return self._read(list(self._folders().values()))
+
+    def _bucket(self) -> Column:
+        # Values are hashed as they are stored.
+        keys = [F.col(k).cast(self.schema[k].dataType) for k in self.keys]
+        return F.pmod(F.xxhash64(*keys), F.lit(self.buckets)).cast("int")
+
+    def _write(self, rows: DataFrame) -> dict[int, str]:
+        """Write rows to new bucket folders; returns them."""
+        run = f"data/{uuid.uuid4().hex}"
+        stored_rows = rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields], self._bucket().alias(self._BUCKET))
+        # Rows of a bucket go to one task, or to several where they are many.
+        stored_rows.hint("rebalance", F.col(self._BUCKET)).write.partitionBy(self._BUCKET).parquet(f"{self.root}/{run}")
+        fs, folder, _ = _hadoop_fs(self.spark, f"{self.root}/{run}")
+        names = [s.getPath().getName() for s in fs.listStatus(folder) if s.isDirectory()]
+        return {int(n.split("=")[1]): f"{run}/{n}" for n in names if n.startswith(f"{self._BUCKET}=")}
+
+    def _commit(self, folders: dict[int, str]) -> int:
+        rows = [(b, self.buckets, f) for b, f in sorted(folders.items())]
+        return self.index.commit(self.spark.createDataFrame(rows, "bucket int, buckets int, folder string").coalesce(1))
+
+    def replace(self, rows: DataFrame) -> int:
+        """Make ``rows`` the whole table."""
+        return self._commit(self._write(rows))
+
+    def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> int:
+        """Put ``combine(current, rows)`` in place of the buckets that ``rows`` fall in.
+
+        ``current`` holds those buckets' rows. ``rows`` is read twice and must be the same both times.
+        """
+        folders = self._folders()
+        touched = {r[0] for r in rows.select(self._bucket()).distinct().collect()}  # at most one value per bucket
+        written = self._write(combine(self._read([f for b, f in folders.items() if b in touched]), rows))
+        if not written.keys() <= touched:
+            raise RuntimeError("the merged rows changed while they were read; the table stays as it was")
+        return self._commit({b: f for b, f in folders.items() if b not in touched} | written)
+
+
 def fresh_run_path(spark: SparkSession, name: str) -> str:
     """A new output folder for one run of a job, under the shared work folder."""
     return work_path(spark, name, f"run-{uuid.uuid4().hex[:12]}")
@@ -165,6 +242,8 @@ class BatchLog:
         self.spark = spark
         self.root = root.rstrip("/")
         self.partition_by = tuple(partition_by)
+        self._committed: dict[int, str] = {}
+        self._parts: dict[str, list[str]] = {}
 
     def _folder(self, batch_id: int) -> str:
         return f"{self.root}/b={batch_id:012d}"
@@ -179,13 +258,19 @@ class BatchLog:
         return next(done, None)
 
     def committed(self) -> dict[int, str]:
-        """The folder of every committed batch."""
+        """The folder of every committed batch.
+
+        A committed batch never changes, so each is looked up once and then remembered.
+        """
         fs, hroot, _ = _hadoop_fs(self.spark, self.root)
         if not fs.exists(hroot):
             return {}
         names = [s.getPath().getName() for s in fs.listStatus(hroot) if s.isDirectory()]
-        found = {b: self._attempt(b) for b in (int(n[2:]) for n in names if n.startswith("b="))}
-        return {b: path for b, path in found.items() if path}
+        for batch in {int(n[2:]) for n in names if n.startswith("b=")} - self._committed.keys():
+            path = self._attempt(batch)
+            if path:
+                self._committed[batch] = path
+        return dict(self._committed)
 
     def write(self, df: DataFrame, batch_id: int) -> bool:
         """Write the batch unless it already committed; True when written."""
@@ -197,14 +282,19 @@ class BatchLog:
         writer.parquet(f"{self._folder(batch_id)}/a={uuid.uuid4().hex}")
         return True
 
-    def read(self, schema) -> DataFrame:
-        """Every committed batch. With ``partition_by``, ``schema`` must include those columns,
-        and filters on them skip the folders of other values."""
+    def read(self, schema, values: Iterable | None = None) -> DataFrame:
+        """Every committed batch. With ``partition_by``, ``schema`` must include those columns.
+
+        ``values`` limits the rows to those values of the first of these columns; only their folders are listed and read.
+        """
         paths = [p for _, p in sorted(self.committed().items())]
         if self.partition_by:
             # A batch with no rows has no partition folders; it adds nothing and
             # would not share the others' folder layout, so it is left out.
-            paths = [p for p in paths if self._has_partitions(p)]
+            wanted = None if values is None else {f"{self.partition_by[0]}={_NO_VALUE if v is None else v}" for v in values}
+            found = {p: self._partitions(p) for p in paths}
+            paths = ([p for p in paths if found[p]] if wanted is None
+                     else [f"{p}/{part}" for p in paths for part in found[p] if part in wanted])
         if not paths:
             return self.spark.createDataFrame([], schema)
         if self.partition_by:
@@ -214,7 +304,10 @@ class BatchLog:
             return reader.parquet(*paths).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def _has_partitions(self, path: str) -> bool:
-        fs, hpath, _ = _hadoop_fs(self.spark, path)
-        prefix = f"{self.partition_by[0]}="
-        return any(st.isDirectory() and st.getPath().getName().startswith(prefix) for st in fs.listStatus(hpath))
+    def _partitions(self, path: str) -> list[str]:
+        """Names of a committed batch's folders, one per value of the first partition column."""
+        if path not in self._parts:
+            fs, hpath, _ = _hadoop_fs(self.spark, path)
+            names = [st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()]
+            self._parts[path] = [n for n in names if n.startswith(f"{self.partition_by[0]}=")]
+        return self._parts[path]

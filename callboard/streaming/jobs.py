@@ -6,8 +6,8 @@ exactly once, and publishes its result through ``foreachBatch`` into a
 table that a replayed batch cannot double:
 
 * running counts and sums are streaming aggregations in update mode; each
-  batch's updated keys replace their rows in a versioned snapshot table,
-  which is idempotent because the updated rows carry full totals;
+  batch's updated keys replace their rows in a bucketed table, which is
+  idempotent because the updated rows carry full totals;
 * ingestion appends each batch's new rows to a replay-safe batch log;
 * the streaming scorecard keeps running set counts per caller key from the
   call-log stream, lands the four per-agent feeds in such logs, and
@@ -62,14 +62,15 @@ def folder_stream(spark: SparkSession, path: str, schema: StructType, max_files:
     return reader.parquet(path)
 
 
-def _merge_by_key(table: sinks.VersionedTable, keys: list[str], schema: StructType) -> Callable:
+def _merge_by_key(table: sinks.BucketedTable) -> Callable:
+    """Replace the rows of a batch's keys; only the buckets that hold these keys are rewritten."""
+    def replace_keys(current: DataFrame, updates: DataFrame) -> DataFrame:
+        same = [current[k].eqNullSafe(updates[k]) for k in table.keys]
+        return current.join(updates.select(*table.keys), same, "left_anti").unionByName(updates)
+
     def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        latest = table.latest()
-        current = table.read() if latest is not None else spark.createDataFrame([], schema)
-        updates = batch.select(*schema.fieldNames()).persist()  # read twice below
-        kept = current.join(updates.select(*keys), [current[k].eqNullSafe(updates[k]) for k in keys], "left_anti")
-        table.commit(kept.unionByName(updates))
+        updates = batch.select(*table.schema.fieldNames()).persist()  # read several times
+        table.merge(updates, replace_keys)
         updates.unpersist()
     return merge
 
@@ -104,13 +105,14 @@ def sets_by_login(per_key: DataFrame, aliases: DataFrame, by: tuple[str, ...]) -
 def run_agent_sets(spark: SparkSession, stream: DataFrame, aliases: DataFrame, root: str,
                    period: Period = REPORT_PERIOD, once: bool = True):
     """Start the stream; returns it and its table of sets per call day and login."""
-    per_key, table = sinks.VersionedTable(spark, f"{root}/keys"), sinks.VersionedTable(spark, f"{root}/table")
+    per_key = sinks.BucketedTable(spark, f"{root}/keys", ["call_date", "key"], DAY_KEY_SETS_SCHEMA)
+    table = sinks.VersionedTable(spark, f"{root}/table")
 
     def publish() -> None:
         table.commit(sets_by_login(per_key.read(), aliases, ("call_date",)))
 
     q = _run(agent_sets_stream(stream, period), once, f"{root}/checkpoint",
-             _then(_merge_by_key(per_key, ["call_date", "key"], DAY_KEY_SETS_SCHEMA), publish), "update")
+             _then(_merge_by_key(per_key), publish), "update")
     return q, table
 
 
@@ -132,9 +134,8 @@ def hours_from_sums(sums: DataFrame) -> DataFrame:
 
 
 def run_state_hours(spark: SparkSession, stream: DataFrame, root: str, once: bool = True):
-    table = sinks.VersionedTable(spark, f"{root}/table")
-    q = _run(state_sums_stream(stream), once, f"{root}/checkpoint",
-             _merge_by_key(table, ["email"], HOURS_SCHEMA), "update")
+    table = sinks.BucketedTable(spark, f"{root}/table", ["email"], HOURS_SCHEMA)
+    q = _run(state_sums_stream(stream), once, f"{root}/checkpoint", _merge_by_key(table), "update")
     return q, table
 
 
@@ -148,13 +149,9 @@ def _new_distinct_rows(log: sinks.BatchLog, schema: StructType) -> Callable:
         fresh = (batch.select(*cols).distinct().withColumn("_h", F.xxhash64(*cols))
                  .withColumn("log_day", F.to_date("logged_at")).persist())
         # Equal rows share their log day, so only the days of this batch are read
-        # back from the log (the folders of other days are skipped); the list
-        # holds one date per day the batch touches.
-        days = [r[0] for r in fresh.select("log_day").distinct().collect()]
-        on_days = F.col("log_day").isin([d for d in days if d is not None])
-        if None in days:
-            on_days = on_days | F.col("log_day").isNull()
-        seen = log.read(stored).where(on_days)
+        # back from the log (the folders of other days aren't even listed); the
+        # list holds one date per day the batch touches.
+        seen = log.read(stored, [r[0] for r in fresh.select("log_day").distinct().collect()])
         # Equal rows have equal hashes: join on the hash, then compare every column.
         cond = [fresh["_h"] == seen["_h"]] + [fresh[c].eqNullSafe(seen[c]) for c in cols]
         log.write(fresh.join(seen, cond, "left_anti"), batch_id)
@@ -210,7 +207,7 @@ class StreamingScorecard:
         self.spark, self.root, self.period = spark, root.rstrip("/"), period
         self.aliases, self.nicknames, self.schemas = aliases, nicknames, schemas
         self.logs = {n: sinks.BatchLog(spark, f"{self.root}/landed/{n}") for n in AGENT_FEEDS}
-        self.key_sets = sinks.VersionedTable(spark, f"{self.root}/key_sets")
+        self.key_sets = sinks.BucketedTable(spark, f"{self.root}/key_sets", ["key"], KEY_SETS_SCHEMA)
         self.published = sinks.VersionedTable(spark, f"{self.root}/published")
         self.pending = sinks.VersionedTable(spark, f"{self.root}/pending_blocks")
         # The feeds' streams run side by side; one publication at a time.
@@ -219,9 +216,7 @@ class StreamingScorecard:
     def scorecard(self, complete: bool = False) -> DataFrame:
         """The scorecard of what has arrived; with ``complete``, a block without one totals line stops it."""
         landed = {n: self.logs[n].read(self.schemas[n]) for n in AGENT_FEEDS}
-        per_key = (self.key_sets.read() if self.key_sets.latest() is not None
-                   else self.spark.createDataFrame([], KEY_SETS_SCHEMA))
-        sets = calls.map_aliases(per_key, self.aliases).select("login", "sets")
+        sets = calls.map_aliases(self.key_sets.read(), self.aliases).select("login", "sets")
         no_calls = self.spark.createDataFrame([], self.schemas["call_log"])
         feeds = S.Feeds(call_log=no_calls, login_aliases=self.aliases, nickname_map=self.nicknames, **landed)
         # While files arrive, one may be cut inside a block, whose other lines are still to come.
@@ -242,7 +237,7 @@ class StreamingScorecard:
 
     def start(self, streams: dict[str, DataFrame], once: bool = True) -> list:
         queries = [_run(key_sets_stream(streams["call_log"], self.period), once, f"{self.root}/checkpoint/call_log",
-                        _then(_merge_by_key(self.key_sets, ["key"], KEY_SETS_SCHEMA), self.publish), "update")]
+                        _then(_merge_by_key(self.key_sets), self.publish), "update")]
         for n in AGENT_FEEDS:
             queries.append(_run(streams[n], once, f"{self.root}/checkpoint/{n}",
                                 _land(self.logs[n], self.publish), "append"))
@@ -273,8 +268,7 @@ def streaming_state_hours_job(spark: SparkSession, folder: str, root: str | None
     root = root or sinks.fresh_run_path(spark, "streaming_state_hours")
     q, table = run_state_hours(spark, feed_stream(spark, folder, "agent_states", found["agent_states"].schema), root)
     _wait([q])
-    sums = table.read() if table.latest() is not None else spark.createDataFrame([], HOURS_SCHEMA)
-    return hours_from_sums(sums)
+    return hours_from_sums(table.read())
 
 
 def streaming_call_log_ingest_job(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:

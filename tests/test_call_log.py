@@ -95,3 +95,38 @@ def test_a_failed_merge_leaves_the_lead_table_as_it_was(spark):
     assert sorted(map(str, table.read().collect())) == before
     table.merge(rows)
     assert sorted(map(str, table.read().collect())) == before
+
+
+def bucket_files(table):
+    """The folder of each bucket of a lead table."""
+    return {r.bucket: r.folder for r in table.table.index.read().collect()}
+
+
+def test_a_merge_rewrites_only_the_buckets_of_its_leads(spark):
+    root = sinks.fresh_run_path(spark, "lead_table_test")
+    table = L.LeadTable(spark, root, buckets=8)
+    rows = [(i, T0, "ann", "$0.00", "c", "d", "", T0) for i in [None, *range(200)]]
+    table.create(spark.createDataFrame(rows, SCHEMA))
+    before = bucket_files(table)
+    assert len(before) == 8
+    later = [(i, T0, "bob", "$5.00", "c", "d", "", T0 + dt.timedelta(days=1)) for i in (7, None)]
+    # Opened anew, the table keeps its number of buckets.
+    reopened = L.LeadTable(spark, root, buckets=3)
+    reopened.merge(spark.createDataFrame(later, SCHEMA))
+    after = bucket_files(table)
+    assert 1 <= sum(after[b] != before[b] for b in before) <= 2
+    got = {r.lead_id: r.caller for r in table.read().collect()}
+    assert got == {i: "bob" if i in (7, None) else "ann" for i in [None, *range(200)]}
+    # A batch without rows changes nothing.
+    table.merge(spark.createDataFrame([], SCHEMA))
+    assert bucket_files(table) == after
+
+
+def test_an_empty_lead_table_takes_its_first_rows_by_merge(spark):
+    table = L.LeadTable(spark, sinks.fresh_run_path(spark, "lead_table_test"))
+    assert table.read().count() == 0
+    table.create(spark.createDataFrame([], SCHEMA))
+    assert table.read().count() == 0
+    rows = random_rows(50, 5)
+    table.merge(spark.createDataFrame(rows, SCHEMA))
+    assert sorted(map(tuple, table.read().collect()), key=str) == sorted(((k, *v) for k, v in brute_latest(rows).items()), key=str)

@@ -135,3 +135,21 @@ def test_scorecard_survives_a_timecard_cut_inside_a_block(spark, tiny, tmp_path)
     card.publish()
     assert card.pending.read().count() == 0
     assert_same_rows(rows_of_spark(card.published.read()), rows_of_spark(jobs.agent_scorecard(spark, tiny)))
+
+
+def test_a_batch_log_reads_back_chosen_days(spark):
+    log = sinks.BatchLog(spark, sinks.fresh_run_path(spark, "test_log"), partition_by=("day",))
+    schema = spark.createDataFrame([], "n long, day date").schema
+    days = [dt.date(2024, 3, 4), dt.date(2024, 3, 5), None]
+    for batch in range(2):
+        assert log.write(spark.createDataFrame([(batch * 10 + i, d) for i, d in enumerate(days)], schema), batch)
+    assert not log.write(spark.createDataFrame([(99, None)], schema), 1)
+    log.write(spark.createDataFrame([], schema), 2)
+
+    def numbers(values=None):
+        return sorted(r.n for r in log.read(schema, values).collect())
+
+    assert numbers() == [0, 1, 2, 10, 11, 12]
+    assert numbers([days[1]]) == [1, 11]
+    assert numbers([None]) == [2, 12]
+    assert numbers([dt.date(2020, 1, 1)]) == numbers([]) == []
