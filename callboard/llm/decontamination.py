@@ -41,7 +41,8 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8,
                  item_id_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """Benchmark items found in documents: ``doc_id``, ``item_id``, ``first_word``, ``words``, ``similarity``.
 
-    One row per document and item, with the most similar window (of equal ones the first). The
+    One row per document and item, with the most similar window (of equal ones the first) among
+    those in which some five-word shingle stands where it stands in the item. The
     similarity is the Jaccard coefficient of the five-word shingles, each weighted by how often it
     occurs. Null and empty texts leak nothing. Items of fewer than five words are ignored: they
     cannot be told from ordinary text. Repeated documents or items add no rows. Items are sent
