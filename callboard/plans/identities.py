@@ -33,11 +33,21 @@ def _without_letters(text: str, most: int) -> Column:
     return found
 
 
+def _remainders(rows: DataFrame, text: str, most: int) -> DataFrame:
+    """``rows`` once per remainder of their text, with its hash as ``part``.
+
+    A short table becomes over a hundred times as long, so it is dealt out to all cores first.
+    """
+    dealt = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    return dealt.withColumn("part", F.explode(F.transform(_without_letters(text, most), lambda x: F.xxhash64(x))))
+
+
 def nearest_logins(call_log: DataFrame, dial_counts: DataFrame, aliases: DataFrame, most_edits: int = 2) -> DataFrame:
     """Callers that are no known login: their ``calls``, and the ``nearest`` logins within ``most_edits``.
 
     Two texts within that distance have something in common once either loses as many characters, so
     callers and logins meet in an index of such remainders instead of in pairs. What meets is verified.
+    The index is joined by sorting: Spark would take it for as small as the list of logins and broadcast it.
     Callers longer than any login could be are not looked up.
     """
     known = dial_counts.select(F.lower(C.email_login("email")).alias("login")).union(aliases.select(F.lower("alias"))).where(
@@ -47,9 +57,8 @@ def nearest_logins(call_log: DataFrame, dial_counts: DataFrame, aliases: DataFra
     unknown = sinks.stored(keys.join(known, keys["caller_key"] == known["login"], "left_anti"), "unknown-callers")
     longest = known.agg(F.max(F.length("login"))).first()[0] or 0
     typed = unknown.select("caller_key", F.trim("caller_key").alias("typed")).where(F.length("typed") <= longest + most_edits)
-    pairs = typed.withColumn("part", F.explode(_without_letters("typed", most_edits))).join(
-        known.withColumn("part", F.explode(_without_letters("login", most_edits))), "part").select("caller_key", "typed", "login").distinct()
-    near = pairs.withColumn("edits", F.levenshtein("typed", "login").cast("long")).where(F.col("edits") <= most_edits)
+    pairs = _remainders(typed, "typed", most_edits).join(_remainders(known, "login", most_edits).hint("merge"), "part")
+    near = pairs.select("caller_key", "login", F.levenshtein("typed", "login", most_edits).cast("long").alias("edits")).where("edits >= 0")
     best = near.groupBy("caller_key", "edits").agg(F.array_sort(F.collect_set("login")).alias("nearest")).groupBy(
         F.col("caller_key").alias("of")).agg(F.min(F.struct("edits", "nearest")).alias("best"))
     return unknown.join(best, F.col("caller_key") == F.col("of"), "left").select("caller_key", "calls", "best.edits", "best.nearest")

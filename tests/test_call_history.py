@@ -256,6 +256,15 @@ def test_near_logins_of_made_up_callers(spark):
                    " ": (2, ("ab", "bo")), "a": (1, ("ab",)), "x" * 5_000: (None, None), "bob": (1, ("bo",))}
 
 
+def test_index_of_logins_is_not_broadcast(spark):
+    # Made-up callers and logins.
+    log = spark.createDataFrame([("an",)], "caller string")
+    dials = spark.createDataFrame([("ann@x",)], "email string")
+    found = identities.nearest_logins(log, dials, spark.createDataFrame([], "alias string, canonical string"))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [part" in plan and "BroadcastHashJoin [part" not in plan
+
+
 def test_persons(spark, folder, log):
     rows, _ = log
     names = (*identities.AGENT_EXPORTS,)
