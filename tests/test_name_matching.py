@@ -240,3 +240,18 @@ def test_paid_vs_logged_hours_on_built_rows(spark):
     got = {r["login"]: (r["paid_hours"], r["logged_in_hours"], r["unlogged_paid_hours"], r["logged_pct"])
            for r in name_matching.paid_vs_logged_hours(f).collect()}
     assert got == {"aplum": (16.0, 15.0, 1.0, 93.75), "bvan": (8.0, 7.5, 0.5, 93.75)}
+
+
+def _logged_hours_feeds(spark, logged_in):
+    """Made-up feeds of one agent with 16 paid hours and these log-in times, one per day."""
+    days = [("aplum@d.example", f"2024/03/{12 + n}", time) for n, time in enumerate(logged_in)]
+    lines = spark.createDataFrame(numbered("tc.csv", [block(1, "Plum, Anabel", 16.0)]), SCHEMA)
+    return S.Feeds(call_log=None, contact_counts=None, dial_counts=_agents(spark),
+                   agent_states=spark.createDataFrame(days, "email string, work_date string, logged_in string"), timecard_lines=lines,
+                   login_aliases=None, nickname_map=spark.createDataFrame([], NICK_SCHEMA))
+
+
+def test_paid_vs_logged_hours_counts_unreadable_times(spark):
+    f = _logged_hours_feeds(spark, ["07:30:00", "00:00", "--:--:--", None])
+    got = [(r.login, r.logged_in_hours, r.unlogged_paid_hours, r.bad_values) for r in name_matching.paid_vs_logged_hours(f).collect()]
+    assert got == [("aplum", 7.5, 8.5, 2)]
