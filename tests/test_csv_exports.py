@@ -18,6 +18,7 @@ from callboard.__main__ import main
 from callboard.operators.dialer import row_total
 from callboard.plans import jobs
 from callboard.sources import csv_exports as X
+from callboard.sources import csv_records
 
 STATE_HEADERS = {v: k for k, v in X.STATE_NAMES.items()}
 FIXED_HEADERS = {v: k for k, v in X.HEADER_NAMES.items()}
@@ -147,6 +148,19 @@ def test_quotes_times_and_fractions(spark, tmp_path):
         X.read_export(spark, str(tmp_path / "a.csv")).collect()
 
 
+def test_files_with_line_breaks_are_read_in_splits(spark, tmp_path, monkeypatch):
+    # Made-up notes: line breaks, quotes and commas, some longer than several splits.
+    notes = [("line\n" * (n % 7) + 'said "hi", left\r\n') * (n % 5) + f"{n}" for n in range(200)]
+    for file in range(2):
+        with open(tmp_path / f"{file}.csv", "w", newline="") as out:
+            csv.writer(out, lineterminator="\r\n" if file else "\n").writerows([("lead_id", "Notes"), *enumerate(notes)])
+    monkeypatch.setattr(csv_records, "SPLIT_BYTES", 100)
+    lines = csv_records.csv_records(spark, str(tmp_path))
+    assert lines.getNumPartitions() > 100
+    rows = X.read_export(spark, [str(tmp_path / "0.csv"), str(tmp_path / "1.csv")], multi_line=True).collect()
+    assert sorted(map(tuple, rows)) == sorted([*enumerate(notes)] * 2)
+
+
 def test_timecards_of_one_name_stay_apart(spark, tmp_path):
     for week in ("m1", "m2"):
         (tmp_path / week).mkdir()
