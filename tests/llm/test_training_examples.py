@@ -111,6 +111,17 @@ def test_every_reply_has_all_turns_before_it(spark):
     assert got[5, 2]["text"][got[5, 2]["loss_start"] :].startswith("t5<")
 
 
+def test_each_reply_row_holds_its_context(spark):
+    examples = chat_examples(spark.createDataFrame(CONVERSATIONS, "conv_id long, turn long, role string, text string"))
+    before = defaultdict(str)
+    for r in sorted(examples.collect(), key=lambda r: r["position"]):
+        assert r["context"] == (None if r["loss_length"] is None else before[r["conv_id"]])
+        before[r["conv_id"]] += r["formatted"]
+    shortened = examples.withColumn("context", F.expr("substr(context, 2)"))
+    with pytest.raises(Exception, match="is not the turns before it"):
+        conversation_digests(shortened).collect()
+
+
 def test_turns_out_of_order_are_an_error(spark):
     examples = chat_examples(spark.createDataFrame(CONVERSATIONS, "conv_id long, turn long, role string, text string"))
     with pytest.raises(Exception, match="out of order"):
